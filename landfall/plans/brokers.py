@@ -163,3 +163,41 @@ def brokers_upsert_merge(table: VersionedTable, updates: DataFrame) -> DataFrame
     merged = upsert(table.read(), updates.select(*COLUMNS), "id")
     version = table.write(merged)
     return table.read(version)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states a query's result over the ``brokers`` table in plain
+# SQL; tests compare the Spark job with it.
+
+_TRIM = r"regexp_replace({0}, '^\s+|\s+$', '', 'g')"
+
+WHOLE_BROKERS_TABLE_SQL = "SELECT id, name, email, phone, country, joined_at FROM brokers"
+
+BROKERS_PER_COUNTRY_SQL = f"""
+SELECT NULLIF(lower({_TRIM.format('country')}), '') AS country, count(*) AS brokers
+FROM brokers GROUP BY 1
+"""
+
+BROKERS_PER_EMAIL_DOMAIN_SQL = f"""
+SELECT CASE WHEN strpos(email, '@') > 0
+            THEN NULLIF(lower({_TRIM.format("regexp_extract(email, '@([^@]*)$', 1)")}), '') END AS domain,
+       count(*) AS brokers
+FROM brokers GROUP BY 1
+"""
+
+BROKERS_JOINED_PER_MONTH_SQL = """
+SELECT month, joined, CAST(sum(joined) OVER (ORDER BY month) AS BIGINT) AS cumulative
+FROM (SELECT CAST(date_trunc('month', joined_at) AS DATE) AS month, count(*) AS joined
+      FROM brokers WHERE joined_at IS NOT NULL GROUP BY 1)
+"""
+
+INVALID_BROKERS_SQL = f"""
+SELECT id, reason FROM (
+  SELECT id, CASE
+    WHEN NOT coalesce(regexp_full_match(email, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+'), false) THEN 'email'
+    WHEN phone IS NOT NULL AND (regexp_matches(phone, '[^0-9 +\\-()]')
+         OR length(regexp_replace(phone, '[^0-9]', '', 'g')) NOT BETWEEN 7 AND 15) THEN 'phone'
+    WHEN coalesce({_TRIM.format('name')}, '') = '' THEN 'name' END AS reason
+  FROM brokers)
+WHERE reason IS NOT NULL
+"""

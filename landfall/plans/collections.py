@@ -185,3 +185,90 @@ def product_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg("price_usd").alias("avg_price"), F.min("price_usd").alias("min_price"),
                  F.max("price_usd").alias("max_price"),
                  F.count_if(F.col("in_stock")).alias("in_stock")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Results over the ``installations``, ``products`` and ``brokers`` tables in
+# plain SQL; tests compare the Spark jobs with them.
+
+_TRIM = r"regexp_replace({0}, '^\s+|\s+$', '', 'g')"
+
+TAGGED_PRODUCTS_SQL = "SELECT * REPLACE ('products' AS source) FROM products"
+
+MERGED_COLLECTIONS_SQL = """
+SELECT *, 'installations' AS source FROM installations
+UNION ALL BY NAME
+SELECT * REPLACE ('products' AS source) FROM products
+"""
+
+COMPACTED_COLLECTIONS_SQL = f"""
+SELECT _id, name, source, sku, capacity_kw, price_usd FROM ({MERGED_COLLECTIONS_SQL})
+"""
+
+COLLECTIONS_BY_SOURCE_SQL = f"""
+SELECT _id, source, name, location, specs, price_usd, capacity_kw FROM ({MERGED_COLLECTIONS_SQL})
+"""
+
+FLAT_INSTALLATIONS_SQL = """
+SELECT _id, name, type, location.city AS city, location.country AS country, status, installed_at,
+       capacity_kw
+FROM installations
+"""
+
+CAPACITY_ROLLUP_SQL = f"""
+SELECT CASE grouping(country, type) WHEN 0 THEN 'country_type' WHEN 1 THEN 'country' ELSE 'all' END
+         AS level,
+       country, type, count(*) AS installations,
+       CAST(coalesce(sum(capacity_kw), 0) AS BIGINT) AS capacity_kw
+FROM (SELECT lower({_TRIM.format('location.country')}) AS country, lower({_TRIM.format('type')}) AS type,
+             capacity_kw FROM installations)
+GROUP BY ROLLUP (country, type)
+"""
+
+REPEATED_INSTALLATIONS_SQL = """
+WITH groups AS (
+  SELECT name, type, location, status, installed_at, capacity_kw, min(_id) AS group_id
+  FROM installations GROUP BY ALL HAVING count(*) > 1)
+SELECT i._id, g.group_id
+FROM installations i JOIN groups g
+  ON i.name IS NOT DISTINCT FROM g.name AND i.type IS NOT DISTINCT FROM g.type
+ AND i.location IS NOT DISTINCT FROM g.location AND i.status IS NOT DISTINCT FROM g.status
+ AND i.installed_at IS NOT DISTINCT FROM g.installed_at
+ AND i.capacity_kw IS NOT DISTINCT FROM g.capacity_kw
+"""
+
+COUNTRY_COVERAGE_SQL = f"""
+WITH b AS (SELECT c AS country, count(*) AS n FROM
+             (SELECT NULLIF(lower({_TRIM.format('country')}), '') AS c FROM brokers)
+           WHERE c IS NOT NULL GROUP BY 1),
+     i AS (SELECT c AS country, count(*) AS n, coalesce(sum(capacity_kw), 0) AS cap FROM
+             (SELECT NULLIF(lower({_TRIM.format('location.country')}), '') AS c, capacity_kw
+              FROM installations)
+           WHERE c IS NOT NULL GROUP BY 1)
+SELECT coalesce(b.country, i.country) AS country, coalesce(b.n, 0) AS brokers,
+       coalesce(i.n, 0) AS installations, CAST(coalesce(i.cap, 0) AS BIGINT) AS capacity_kw
+FROM b FULL JOIN i ON b.country = i.country
+"""
+
+FLAT_PRODUCT_SPECS_SQL = f"""
+SELECT _id, sku, specs.voltage AS voltage, specs.wattage AS wattage,
+       specs.warranty_years AS warranty_years,
+       TRY_CAST(regexp_extract({_TRIM.format('specs.voltage')}, '^([0-9]+)[vV]$', 1) AS INTEGER)
+         AS voltage_v,
+       TRY_CAST(regexp_extract({_TRIM.format('specs.wattage')}, '^([0-9]+)[wW]$', 1) AS INTEGER)
+         AS wattage_w
+FROM products
+"""
+
+REPEATED_SKUS_SQL = f"""
+SELECT sku, count(*) AS documents, list_sort(list(_id)) AS ids
+FROM (SELECT {_TRIM.format('sku')} AS sku, _id FROM products WHERE sku IS NOT NULL)
+GROUP BY sku HAVING count(*) > 1
+"""
+
+PRICE_BY_CATEGORY_SQL = f"""
+SELECT lower({_TRIM.format('category')}) AS category, count(*) AS products,
+       count(price_usd) AS priced, avg(price_usd) AS avg_price, min(price_usd) AS min_price,
+       max(price_usd) AS max_price, count(*) FILTER (WHERE in_stock) AS in_stock
+FROM products GROUP BY 1
+"""

@@ -433,3 +433,15 @@ def publish_readings_to_topic(spark: SparkSession, data_dir: str, servers: str |
     if servers:
         return records
     return spark.read.parquet(spool).select("key", "value", "topic")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Results over the ``iot_messages`` table that need no JSON decoding.
+
+PARTITION_OFFSET_AUDIT_SQL = """
+SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset,
+       max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0) AS empty_values
+FROM iot_messages GROUP BY 1, 2
+"""

@@ -196,3 +196,127 @@ def sales_unmatched_products(spark: SparkSession, data_dir: str) -> DataFrame:
     unmatched = s.join(catalogue_categories(spark, data_dir), "name_key", "left_anti")
     return (unmatched.groupBy(F.col("name_key").alias("product"))
             .agg(F.count("*").alias("lines"), revenue().alias("revenue")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Results over the ``sales_ledger`` and ``products`` tables in plain SQL;
+# tests compare the Spark jobs with them.  VALID_SALES_SQL is the typed,
+# valid lines every report starts from.
+
+_TRIM = r"regexp_replace({0}, '^\s+|\s+$', '', 'g')"
+
+VALID_SALES_SQL = f"""
+SELECT CAST(try_strptime(d, '%Y-%m-%d') AS DATE) AS sale_date, p AS product, category,
+       TRY_CAST(q AS INTEGER) AS quantity, TRY_CAST(up AS DECIMAL(12,2)) AS unit_price,
+       TRY_CAST(ts AS DECIMAL(14,2)) AS total_sales, customer_id, region
+FROM (SELECT {_TRIM.format('"date"')} AS d, {_TRIM.format('product')} AS p,
+             NULLIF(lower({_TRIM.format('category')}), '') AS category,
+             {_TRIM.format('quantity')} AS q, {_TRIM.format('unit_price')} AS up,
+             {_TRIM.format('total_sales')} AS ts, {_TRIM.format('customer_id')} AS customer_id,
+             NULLIF(lower({_TRIM.format('region')}), '') AS region
+      FROM sales_ledger)
+WHERE regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(d, '%Y-%m-%d') IS NOT NULL
+  AND coalesce(p, '') <> ''
+  AND regexp_full_match(q, '[0-9]+') AND TRY_CAST(q AS INTEGER) >= 1
+  AND regexp_full_match(up, '[0-9]+(\\.[0-9]{{1,2}})?') AND regexp_full_match(ts, '[0-9]+(\\.[0-9]{{1,2}})?')
+"""
+
+_V = f"({VALID_SALES_SQL})"
+
+SALES_TEXT_SQL = """
+SELECT NULLIF("date", '') AS "date", NULLIF(product, '') AS product, NULLIF(category, '') AS category,
+       NULLIF(quantity, '') AS quantity, NULLIF(unit_price, '') AS unit_price,
+       NULLIF(total_sales, '') AS total_sales, NULLIF(customer_id, '') AS customer_id,
+       NULLIF(region, '') AS region
+FROM sales_ledger
+"""
+_NAME = f"lower(regexp_replace({_TRIM.format('{0}')}, '\\s+', ' ', 'g'))"
+
+TOTAL_MISMATCH_SQL = f"""
+SELECT sale_date, product, customer_id, quantity, unit_price, total_sales,
+       CAST(quantity * unit_price AS DECIMAL(24,2)) AS expected_total,
+       CAST(total_sales - quantity * unit_price AS DECIMAL(24,2)) AS difference
+FROM {_V} WHERE total_sales <> quantity * unit_price
+"""
+
+DAILY_REGION_TOTALS_SQL = f"""
+SELECT sale_date, region, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(total_sales) AS DECIMAL(38,2)) AS revenue
+FROM {_V} GROUP BY sale_date, region
+"""
+
+REGION_CATEGORY_CUBE_SQL = f"""
+SELECT region, category, CAST(grouping(region, category) AS INTEGER) AS grouping_level,
+       count(*) AS lines, CAST(sum(total_sales) AS DECIMAL(38,2)) AS revenue
+FROM {_V} GROUP BY CUBE (region, category)
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product) AS INTEGER) AS rank, product,
+       revenue, units
+FROM (SELECT {_NAME.format('product')} AS product, CAST(sum(total_sales) AS DECIMAL(38,2)) AS revenue,
+             CAST(sum(quantity) AS BIGINT) AS units
+      FROM {_V} GROUP BY 1)
+ORDER BY revenue DESC, product LIMIT 10
+"""
+
+CUSTOMER_RUNNING_TOTAL_SQL = f"""
+SELECT customer_id, sale_date, day_revenue,
+       CAST(sum(day_revenue) OVER (PARTITION BY customer_id ORDER BY sale_date) AS DECIMAL(38,2))
+         AS running_revenue
+FROM (SELECT customer_id, sale_date, CAST(sum(total_sales) AS DECIMAL(38,2)) AS day_revenue
+      FROM {_V} WHERE customer_id IS NOT NULL GROUP BY 1, 2)
+"""
+
+DISTINCT_LINES_SQL = """
+SELECT "date", product, category, quantity, unit_price, total_sales, customer_id, region,
+       count(*) AS copies
+FROM sales_ledger GROUP BY ALL
+"""
+
+REGION_CATEGORY_PIVOT_SQL = f"""
+SELECT category,
+       CAST(sum(total_sales) FILTER (WHERE region = 'north') AS DECIMAL(38,2)) AS north,
+       CAST(sum(total_sales) FILTER (WHERE region = 'south') AS DECIMAL(38,2)) AS south,
+       CAST(sum(total_sales) FILTER (WHERE region = 'east') AS DECIMAL(38,2)) AS east,
+       CAST(sum(total_sales) FILTER (WHERE region = 'west') AS DECIMAL(38,2)) AS west
+FROM {_V} WHERE region IN ('north', 'south', 'east', 'west') GROUP BY category
+"""
+
+MOVING_AVERAGE_7D_SQL = f"""
+WITH per_day AS (SELECT sale_date, sum(total_sales) AS revenue FROM {_V} GROUP BY 1),
+     days AS (SELECT CAST(d AS DATE) AS sale_date
+              FROM (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM per_day),
+                   generate_series(lo, hi, INTERVAL 1 DAY) AS g(d))
+SELECT days.sale_date, CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS revenue,
+       avg(CAST(coalesce(revenue, 0) AS DOUBLE)) OVER (ORDER BY days.sale_date
+         ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d
+FROM days LEFT JOIN per_day USING (sale_date)
+"""
+
+CUSTOMER_RANK_IN_REGION_SQL = f"""
+SELECT region, customer_id, revenue,
+       CAST(dense_rank() OVER (PARTITION BY region ORDER BY revenue DESC) AS INTEGER) AS rank
+FROM (SELECT region, customer_id, CAST(sum(total_sales) AS DECIMAL(38,2)) AS revenue
+      FROM {_V} WHERE region IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1, 2)
+"""
+
+_CATALOGUE = f"""
+(SELECT name_key, arg_min(category, _id) AS category
+ FROM (SELECT {_NAME.format('name')} AS name_key, _id, lower({_TRIM.format('category')}) AS category
+       FROM products WHERE name IS NOT NULL)
+ GROUP BY name_key)
+"""
+
+SALES_BY_CATALOG_CATEGORY_SQL = f"""
+SELECT c.category, count(*) AS lines, CAST(sum(s.total_sales) AS DECIMAL(38,2)) AS revenue
+FROM (SELECT *, {_NAME.format('product')} AS name_key FROM {_V}) s JOIN {_CATALOGUE} c USING (name_key)
+GROUP BY c.category
+"""
+
+UNMATCHED_PRODUCTS_SQL = f"""
+SELECT s.name_key AS product, count(*) AS lines, CAST(sum(s.total_sales) AS DECIMAL(38,2)) AS revenue
+FROM (SELECT *, {_NAME.format('product')} AS name_key FROM {_V}) s
+WHERE s.name_key NOT IN (SELECT name_key FROM {_CATALOGUE} c)
+GROUP BY 1
+"""
