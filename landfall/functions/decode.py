@@ -26,21 +26,31 @@ def payload_text(df: DataFrame, column: str = "value", keep: Iterable[str] = (),
     return df.select(*keep, text_of(column).alias(alias or column))
 
 
+_CORRUPT = "_corrupt_record"
+
+
 def parse_json(df: DataFrame, schema: T.StructType = READING, column: str = "value",
                corrupt_column: str | None = None, alias: str = "data",
                keep: Iterable[str] = ()) -> DataFrame:
     """Parse a JSON text column into a struct ``alias`` of ``schema``.
 
-    With ``corrupt_column`` the struct also holds the raw text of every
-    payload that is malformed (a value that does not fit its type, or input
-    that is not a JSON object).
+    A value that does not fit its declared type nulls only that field, but
+    input that is not one complete JSON object (truncated, plain text, an
+    array, ``null``) nulls every field: Spark keeps the fields read before a
+    syntax error, so flagged payloads are checked once more for being a
+    whole object.  Junk after a complete object is ignored.  With
+    ``corrupt_column`` the struct also holds the raw text of every malformed
+    payload.
     """
+    flag = corrupt_column or _CORRUPT
+    full = T.StructType(schema.fields + [T.StructField(flag, T.StringType())])
+    raw = F.from_json(column, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": flag})
+    # The second check runs only for flagged rows (the condition short-circuits).
+    broken = raw[flag].isNotNull() & F.json_object_keys(column).isNull()
+    fields = [F.when(~broken, raw[f.name]).alias(f.name) for f in schema.fields]
     if corrupt_column:
-        schema = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
-        parsed = F.from_json(column, schema, {"mode": "PERMISSIVE",
-                                              "columnNameOfCorruptRecord": corrupt_column})
-    else:
-        parsed = F.from_json(column, schema)
+        fields.append(raw[flag].alias(flag))
+    parsed = F.when(raw.isNotNull(), F.struct(*fields))
     return df.select(*keep, parsed.alias(alias))
 
 
