@@ -77,10 +77,14 @@ def hourly_counts_stream(readings: DataFrame, lateness: str = "10 minutes",
     """
     t = F.col("temperature")
     temp = clean_temperature if clean_temperature is not None else F.when(~F.isnan(t), t)
+    # Messages without a device are aggregated too and dropped afterwards by a
+    # condition on an aggregate.  A filter on the device itself would be pushed
+    # below the watermark, and those messages would no longer advance event time.
     return (readings.withWatermark("arrival", lateness)
-            .where(F.col("device_id").isNotNull())
             .groupBy("device_id", F.window("arrival", "1 hour").alias("w"))
-            .agg(F.count("*").alias("readings"), F.avg(temp).alias("avg_temperature"))
+            .agg(F.count("*").alias("readings"), F.avg(temp).alias("avg_temperature"),
+                 F.count("device_id").alias("_devices"))
+            .where(F.col("_devices") > 0)
             .select("device_id", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "readings", "avg_temperature"))
 
