@@ -44,14 +44,21 @@ def parse_json(df: DataFrame, schema: T.StructType = READING, column: str = "val
     """
     flag = corrupt_column or _CORRUPT
     full = T.StructType(schema.fields + [T.StructField(flag, T.StringType())])
-    raw = F.from_json(column, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": flag})
+    keep = list(keep)
+    # Parse once into its own column, produced by a one-element explode.  The
+    # checks below read that column, so the parse is not repeated per field,
+    # and later filters on decoded fields cannot be pushed below the
+    # generator, so parsing is never pulled back into (possibly fewer) scan
+    # tasks or duplicated inside a filter.
+    parsed = F.from_json(column, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": flag})
+    raw = df.select(*keep, F.col(column).alias("_text"), F.explode(F.array(parsed)).alias("_raw"))
+    r = F.col("_raw")
     # The second check runs only for flagged rows (the condition short-circuits).
-    broken = raw[flag].isNotNull() & F.json_object_keys(column).isNull()
-    fields = [F.when(~broken, raw[f.name]).alias(f.name) for f in schema.fields]
+    broken = r[flag].isNotNull() & F.json_object_keys("_text").isNull()
+    fields = [F.when(~broken, r[f.name]).alias(f.name) for f in schema.fields]
     if corrupt_column:
-        fields.append(raw[flag].alias(flag))
-    parsed = F.when(raw.isNotNull(), F.struct(*fields))
-    return df.select(*keep, parsed.alias(alias))
+        fields.append(r[flag].alias(flag))
+    return raw.select(*keep, F.when(r.isNotNull(), F.struct(*fields)).alias(alias))
 
 
 def expand_struct(df: DataFrame, column: str = "data", keep: Iterable[str] = ()) -> DataFrame:

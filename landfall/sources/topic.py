@@ -74,14 +74,27 @@ def _file_reader(spark: SparkSession, source: TopicSource, stream: bool):
     return reader.options(**source.options)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a narrow scan at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A topic archive made of few large files with one row group each is read
+    by few tasks, leaving most cores idle during decoding.  Such a scan is
+    dealt round-robin over more partitions; a scan that is already wide (the
+    usual case on a large table) is left alone, so no shuffle is added there.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_topic(spark: SparkSession, source: TopicSource,
-               ranges: dict[int, tuple] | None = None) -> DataFrame:
+               ranges: dict[int, tuple] | None = None, min_partitions: int | None = None) -> DataFrame:
     """Read a bounded range of a topic: every retained message by default.
 
     ``ranges`` selects ``[start, end)`` offsets per partition (see
     :func:`offset_window`); over Kafka they become ``startingOffsets`` and
     ``endingOffsets``, on files a pushed-down filter.  Offsets past the
-    retained ones simply yield nothing.
+    retained ones simply yield nothing.  ``min_partitions`` sets the least
+    number of tasks that read (and so decode) the messages.
     """
     source.validate()
     if source.is_kafka:
@@ -91,12 +104,13 @@ def read_topic(spark: SparkSession, source: TopicSource,
               .option("startingOffsets", _kafka_offsets(source.topic, ranges, 0, EARLIEST))
               .option("endingOffsets", _kafka_offsets(source.topic, ranges, 1, LATEST))
               .option("failOnDataLoss", "false")
+              .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
               .options(**source.options).load())
         return df
     df = _file_reader(spark, source, stream=False).load(source.path)
     df = df.where(F.col("topic") == source.topic)
     window = offset_window(ranges or {})
-    return df.where(window) if window is not None else df
+    return spread(df.where(window) if window is not None else df, min_partitions)
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource, starting: str = LATEST,
