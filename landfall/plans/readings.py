@@ -393,23 +393,27 @@ def _array_rows(spark: SparkSession, path: str) -> DataFrame:
     return flatten_location(spark.read.schema(READING).option("multiLine", "true").json(path))
 
 
-def backfill_topic_json_array(spark: SparkSession, data_dir: str, root: str | None = None,
-                              day: str = "20260330", shards: int | None = None) -> DataFrame:
-    """Decode every retained message and land the readings as JSON array documents.
-
-    ``shards=None`` writes the single document ``root/iot_data/<day>.json``;
-    a shard count spreads the readings over that many arrays in
-    ``root/iot_data/<day>/``.  Each run covers the whole topic.  Returns the
-    arrays' elements with location flattened.
+def backfill_topic(spark: SparkSession, source: TopicSource, root: str, day: str,
+                   shards: int | None = None) -> str:
+    """Decode every retained message of ``source`` and land the readings as JSON arrays.
+
+    ``shards=None`` writes the single document ``root/iot_data/<day>.json``,
+    replacing it; a shard count spreads the readings over that many arrays
+    in ``root/iot_data/<day>/``.  Each run covers the whole topic, so days
+    are cumulative.  Returns the written path.
     """
-    root = root or work_dir(spark, "backfill_topic_json_array")
-    d = decode(messages(spark, data_dir)).select(
+    d = decode(read_topic(spark, source)).select(
         "partition", "offset", *[c for c in READING.fieldNames() if c != "location"],
-        F.struct("lat", "lon").alias("location"))
-    d = d.withColumn("location", F.when(F.col("location.lat").isNotNull()
-                                        | F.col("location.lon").isNotNull(), F.col("location")))
+        F.when(F.col("lat").isNotNull() | F.col("lon").isNotNull(), F.struct("lat", "lon")).alias("location"))
     write_json_array(d, root, "iot_data", day, shards=shards, order_by=("partition", "offset"))
-    path = f"{root}/iot_data/{day}.json" if shards is None else f"{root}/iot_data/{day}"
+    return f"{root}/iot_data/{day}.json" if shards is None else f"{root}/iot_data/{day}"
+
+
+def backfill_topic_json_array(spark: SparkSession, data_dir: str, root: str | None = None,
+                              day: str = "20260330", shards: int | None = None) -> DataFrame:
+    """Backfill the archived topic as one JSON array document; return its elements, location flattened."""
+    root = root or work_dir(spark, "backfill_topic_json_array")
+    path = backfill_topic(spark, topic_table(data_dir), root, day, shards)
     return _array_rows(spark, path).select(*FLAT_READING_COLUMNS)
 
 
