@@ -291,6 +291,20 @@ def device_temperature_trend(spark: SparkSession, data_dir: str,
 
 # ---------------------------------------------------------------- per day / place
 
+def device_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and UTC arrival day: hours with at least one reading, and that share of the day.
+
+    Readings are first reduced to (device, hour) with partial aggregation, so
+    the day-level count runs over at most 24 rows per device and day.
+    """
+    r = readings(spark, data_dir)
+    hours = r.groupBy("device_id", utc_day("arrival").alias("day"),
+                      F.floor(F.unix_micros("arrival") / 3_600_000_000).alias("_h")).agg(F.count("*").alias("_n"))
+    return (hours.groupBy("device_id", "day")
+            .agg(F.count("*").alias("active_hours"), F.sum("_n").alias("readings"))
+            .withColumn("uptime", F.col("active_hours") / 24.0))
+
+
 def per_day_device_counts(r: DataFrame) -> DataFrame:
     return r.groupBy(utc_day("arrival").alias("day"), "device_id").agg(F.count("*").alias("readings"))
 

@@ -80,17 +80,25 @@ def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_typed_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land valid lines typed and quarantine the rest with the failing column.
 
-    One pass writes both outcomes as partitions of one dataset; the typed
-    lines are returned, read back.
+    One pass over the export checks every line and writes both outcomes as
+    partitions of one dataset (``outcome=typed`` with the typed columns,
+    ``outcome=quarantine`` with the raw text and the failing column); the
+    typed lines are returned, read back.
     """
     root = root or work_dir(spark, "sales_typed_quarantine")
     checked = checked_sales(sales_text(spark, data_dir))
-    valid = checked.where(F.col("failed").isNull()).select(*TYPED_COLUMNS)
-    bad = checked.where(F.col("failed").isNotNull()).select(
+    outcome = F.when(F.col("failed").isNull(), "typed").otherwise("quarantine")
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
+        f"{root}/sales")
+    landed = spark.read.parquet(f"{root}/sales")
+    return landed.where(F.col("outcome") == "typed").select(*TYPED_COLUMNS)
+
+
+def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined lines of a :func:`sales_typed_quarantine` run: raw text and failing column."""
+    landed = spark.read.parquet(f"{root}/sales")
+    return landed.where(F.col("outcome") == "quarantine").select(
         *[F.col("raw_" + c).alias(c) for c in TEXT_COLUMNS], "failed")
-    valid.write.mode("overwrite").parquet(f"{root}/sales_typed")
-    bad.write.mode("overwrite").parquet(f"{root}/sales_quarantine")
-    return spark.read.parquet(f"{root}/sales_typed")
 
 
 # ---------------------------------------------------------------- reports

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -61,7 +62,12 @@ def _shard_writer(target: str, single: bool, s3: dict[str, str]):
             done.append((shard, rows, final))
 
         for pdf in batches:
-            for s, text in zip(pdf["_shard"].tolist(), pdf["_json"].tolist()):
+            shards_col = pdf["_shard"].to_numpy()
+            texts = pdf["_json"].tolist()
+            # Rows arrive sorted by shard: write each run of one shard in a single call.
+            cuts = [0, *(np.flatnonzero(np.diff(shards_col)) + 1).tolist(), len(texts)]
+            for a, b in zip(cuts, cuts[1:]):
+                s = int(shards_col[a])
                 if s != shard:
                     if out is not None:
                         close()
@@ -71,10 +77,9 @@ def _shard_writer(target: str, single: bool, s3: dict[str, str]):
                     filesystem.create_dir(final.rsplit("/", 1)[0], recursive=True)
                     out = filesystem.open_output_stream(tmp)
                     out.write(OPEN.encode())
-                if rows:
-                    out.write(SEP.encode())
-                out.write(text.encode("utf-8"))
-                rows += 1
+                chunk = SEP.join(texts[a:b])
+                out.write(((SEP if rows else "") + chunk).encode("utf-8"))
+                rows += b - a
         if out is not None:
             close()
         yield pd.DataFrame(done, columns=["shard", "rows", "path"])

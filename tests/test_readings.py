@@ -477,3 +477,16 @@ def test_publish_round_trip(spark, case, scratch):
                          .alias("d")).select("d.device_id", "d.temperature", "d.humidity", "d.timestamp",
                                              "d.location.lat", "d.location.lon"))
     assert_same(parsed, [{f: r[f] for f in FIELDS} for r in _readings(py)])
+
+
+def test_device_daily_uptime(spark, case):
+    data, py = case
+    hours = collections.defaultdict(set)
+    counts = collections.Counter()
+    for r in _readings(py):
+        d = day_of(r["arrival"])
+        hours[(r["device_id"], d)].add(_hour(r["arrival"]))
+        counts[(r["device_id"], d)] += 1
+    want = [dict(device_id=k[0], day=k[1], active_hours=len(v), readings=counts[k], uptime=len(v) / 24)
+            for k, v in hours.items()]
+    assert_same(R.device_daily_uptime(spark, data), want)
