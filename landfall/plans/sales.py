@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from landfall.functions.text import collapse_lower, trim_lower, trim_ws
 from landfall.operators.layout import preview
 from landfall.operators.quality import first_failure
+from landfall.operators.ranking import dense_rank_desc
 from landfall.schemas import SALES_TEXT
 from landfall.session import work_dir
 from landfall.sources.files import read_csv
@@ -174,12 +175,16 @@ def sales_moving_average_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_customer_rank_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers ranked by revenue within each region (dense ranks)."""
+    """Customers ranked by revenue within each region (dense ranks).
+
+    The ranking spreads each region over several ordered partitions
+    (:func:`landfall.operators.ranking.dense_rank_desc`), so a region with
+    most of the customers is not ranked in one task.
+    """
     per_customer = (valid_sales(spark, data_dir)
                     .where(F.col("region").isNotNull() & F.col("customer_id").isNotNull())
                     .groupBy("region", "customer_id").agg(revenue().alias("revenue")))
-    w = Window.partitionBy("region").orderBy(F.desc("revenue"))
-    return per_customer.withColumn("rank", F.dense_rank().over(w))
+    return dense_rank_desc(per_customer, "region", "revenue").select("region", "customer_id", "revenue", "rank")
 
 
 def catalogue_categories(spark: SparkSession, data_dir: str) -> DataFrame:

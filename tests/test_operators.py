@@ -167,3 +167,17 @@ def test_broker_clusters_match_union_find(spark, tables):
     uf = _union_find(pairs, [r["id"] for r in rows])
     want = [{"id": i, "cluster_id": uf[i]} for i in linked]
     assert_same(B.broker_duplicate_clusters(spark, tables), want)
+
+
+def test_dense_rank_matches_window(spark):
+    from pyspark.sql import Window
+
+    from landfall.operators.ranking import dense_rank_desc
+    # One large group with ties and nulls, plus small groups and a null group.
+    rows = [("big", float(v % 37)) for v in range(500)] + [("small", 1.0), ("small", 1.0), ("small", 3.0)]
+    rows += [(None, 2.0), (None, 5.0), ("big", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = dense_rank_desc(df, "g", "v", partitions=7)
+    want = df.withColumn("rank", F.when(df["v"].isNotNull(), F.dense_rank().over(
+        Window.partitionBy("g").orderBy(df["v"].desc()))))
+    assert_same(got, [r.asDict() for r in want.collect()])
