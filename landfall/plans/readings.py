@@ -38,8 +38,10 @@ def topic_table(data_dir: str) -> TopicSource:
     return TopicSource(TOPIC, path=f"{data_dir.rstrip('/')}/iot_messages.parquet")
 
 
-def messages(spark: SparkSession, data_dir: str, ranges: dict | None = None) -> DataFrame:
-    return read_topic(spark, topic_table(data_dir), ranges)
+def messages(spark: SparkSession, data_dir: str, ranges: dict | None = None,
+             decoding: bool = True) -> DataFrame:
+    """The topic's messages.  Jobs that decode payloads spread a narrow scan over all cores first."""
+    return read_topic(spark, topic_table(data_dir), ranges, min_partitions=None if decoding else 1)
 
 
 def decode(msgs: DataFrame, corrupt_column: str | None = None, keep_value: bool = False) -> DataFrame:
@@ -63,7 +65,8 @@ def clean(c: str) -> Column:
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's payload as UTF-8 text with its partition and offset."""
-    return messages(spark, data_dir).select("partition", "offset", text_of("value").alias("value_text"))
+    return messages(spark, data_dir, decoding=False).select(
+        "partition", "offset", text_of("value").alias("value_text"))
 
 
 def decode_topic_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +99,7 @@ def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: count, offset range, missing offsets, time range, empty payloads."""
-    m = messages(spark, data_dir)
+    m = messages(spark, data_dir, decoding=False)
     empty = F.col("value").isNull() | (F.length("value") == 0)
     return (m.groupBy("topic", "partition")
             .agg(F.count("*").alias("messages"), F.min("offset").alias("min_offset"),
@@ -173,7 +176,7 @@ def dedup_repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     One partially aggregated group-by over (topic, partition, value); messages
     with a null value are always kept.
     """
-    m = messages(spark, data_dir)
+    m = messages(spark, data_dir, decoding=False)
     firsts = (m.where(F.col("value").isNotNull()).groupBy("topic", "partition", "value")
               .agg(F.min("offset").alias("offset")))
     nulls = m.where(F.col("value").isNull()).select("topic", "partition", "value", "offset")

@@ -14,7 +14,6 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from landfall.functions.days import check_day
@@ -50,39 +49,51 @@ def _s3_settings(spark: SparkSession) -> dict[str, str]:
 
 
 def _shard_writer(target: str, single: bool, s3: dict[str, str]):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Task function: stream sorted (shard, json) batches into one framed file per shard."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    sep = SEP.encode()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _arrow_fs(target, s3)
-        out, shard, rows, tmp, final = None, None, 0, None, None
+        state = {"out": None, "shard": None, "rows": 0, "tmp": None, "final": None}
         done = []
 
         def close():
-            out.write(CLOSE.encode())
-            out.close()
-            filesystem.move(tmp, final)
-            done.append((shard, rows, final))
-
-        for pdf in batches:
-            shards_col = pdf["_shard"].to_numpy()
-            texts = pdf["_json"].tolist()
-            # Rows arrive sorted by shard: write each run of one shard in a single call.
-            cuts = [0, *(np.flatnonzero(np.diff(shards_col)) + 1).tolist(), len(texts)]
+            state["out"].write(CLOSE.encode())
+            state["out"].close()
+            filesystem.move(state["tmp"], state["final"])
+            done.append((state["shard"], state["rows"], state["final"]))
+
+        for batch in batches:
+            shards_col = batch.column("_shard").to_numpy(zero_copy_only=False)
+            texts = batch.column("_json")
+            # Rows arrive sorted by shard: each run of one shard is joined in Arrow and written at once.
+            cuts = [0, *(np.flatnonzero(np.diff(shards_col)) + 1).tolist(), len(shards_col)]
             for a, b in zip(cuts, cuts[1:]):
-                s = int(shards_col[a])
-                if s != shard:
-                    if out is not None:
+                shard = int(shards_col[a])
+                if shard != state["shard"]:
+                    if state["out"] is not None:
                         close()
-                    shard, rows = s, 0
-                    final = base if single else f"{base.rstrip('/')}/part-{s:05d}.json"
+                    final = base if single else f"{base.rstrip('/')}/part-{shard:05d}.json"
                     tmp = f"{final}.{uuid.uuid4().hex}.tmp"
                     filesystem.create_dir(final.rsplit("/", 1)[0], recursive=True)
-                    out = filesystem.open_output_stream(tmp)
-                    out.write(OPEN.encode())
-                chunk = SEP.join(texts[a:b])
-                out.write(((SEP if rows else "") + chunk).encode("utf-8"))
-                rows += b - a
-        if out is not None:
+                    state.update(out=filesystem.open_output_stream(tmp), shard=shard, rows=0, tmp=tmp,
+                                 final=final)
+                    state["out"].write(OPEN.encode())
+                run = texts.slice(a, b - a)
+                joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(run)], pa.int32()), run), SEP)
+                if state["rows"]:
+                    state["out"].write(sep)
+                state["out"].write(joined[0].as_buffer())
+                state["rows"] += b - a
+        if state["out"] is not None:
             close()
-        yield pd.DataFrame(done, columns=["shard", "rows", "path"])
+        yield pa.RecordBatch.from_pydict({"shard": [d[0] for d in done], "rows": [d[1] for d in done],
+                                          "path": [d[2] for d in done]},
+                                         schema=pa.schema([("shard", pa.int32()), ("rows", pa.int64()),
+                                                           ("path", pa.string())]))
     return write
 
 
@@ -114,8 +125,8 @@ def write_json_array(df: DataFrame, root: str, dataset: str, day: str,
     laid_out = (rows.repartition(n, "_shard")
                 .sortWithinPartitions("_shard", *(order or ["_json"]))
                 .select("_shard", "_json"))
-    written = laid_out.mapInPandas(_shard_writer(target, single, _s3_settings(spark)),
-                                   "shard int, rows long, path string").collect()
+    written = laid_out.mapInArrow(_shard_writer(target, single, _s3_settings(spark)),
+                                  "shard int, rows long, path string").collect()
     paths = sorted(r["path"] for r in written)
     if not paths:
         filesystem, path = _arrow_fs(target if single else f"{target}/part-00000.json",
