@@ -24,16 +24,20 @@ class CollectionSource:
         return self
 
 
+def mongo_options(source: CollectionSource) -> dict[str, str]:
+    """Options of the MongoDB Spark connector for a whole collection."""
+    return {"connection.uri": source.uri, "database": source.database, "collection": source.collection,
+            **source.options}
+
+
 def read_collection(spark: SparkSession, source: CollectionSource,
                     schema: T.StructType | None = None) -> DataFrame:
     """Read a whole collection.  Without ``schema`` the nested schema is inferred."""
     source.validate()
     if source.path is None:
-        reader = (spark.read.format("mongodb").option("connection.uri", source.uri)
-                  .option("database", source.database).option("collection", source.collection))
+        reader = spark.read.format("mongodb").options(**mongo_options(source))
     else:
-        reader = spark.read.format(source.format)
-    reader = reader.options(**source.options)
+        reader = spark.read.format(source.format).options(**source.options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(source.path) if source.path is not None else reader.load()

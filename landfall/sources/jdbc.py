@@ -82,6 +82,21 @@ def range_predicates(column: str, lower: int, upper: int, splits: int) -> list[s
     return preds
 
 
+def jdbc_split_options(source: TableSource, split: RangeSplit, lower: int, upper: int) -> dict[str, str]:
+    """JDBC options reading ``source`` in ``split.splits`` ranges of ``split.column``.
+
+    Spark's own partitioning leaves the first and last ranges open, so rows
+    outside ``[lower, upper]`` and nulls are still read.
+    """
+    return {**source.jdbc_options(), "partitionColumn": split.column, "lowerBound": str(lower),
+            "upperBound": str(upper), "numPartitions": str(split.splits)}
+
+
+def jdbc_bounds_query(source: TableSource, column: str) -> str:
+    """A subquery the database answers with the column's minimum and maximum."""
+    return f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {source.table}) bounds"
+
+
 def _bounds(df: DataFrame, column: str) -> tuple[int | None, int | None]:
     row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     return row["lo"], row["hi"]
@@ -103,15 +118,13 @@ def read_table(spark: SparkSession, source: TableSource, split: RangeSplit | Non
         lower, upper = split.lower, split.upper
         if lower is None or upper is None:
             probe = (spark.read.format("jdbc")
-                     .options(**{**source.jdbc_options(),
-                                 "dbtable": f"(SELECT MIN({split.column}) AS lo, MAX({split.column}) AS hi "
-                                            f"FROM {source.table}) bounds"})).load().first()
+                     .options(**{**source.jdbc_options(), "dbtable": jdbc_bounds_query(source, split.column)})
+                     .load().first())
             lower = probe["lo"] if lower is None else lower
             upper = probe["hi"] if upper is None else upper
         if lower is None or upper is None or upper <= lower:
             return base.load()
-        return (base.option("partitionColumn", split.column).option("lowerBound", str(lower))
-                .option("upperBound", str(upper)).option("numPartitions", str(split.splits)).load())
+        return spark.read.format("jdbc").options(**jdbc_split_options(source, split, lower, upper)).load()
 
     whole = spark.read.format(source.format).options(**source.options).load(source.path)
     if split is None or split.splits <= 1:
@@ -125,3 +138,10 @@ def read_table(spark: SparkSession, source: TableSource, split: RangeSplit | Non
         return whole
     parts = [whole.where(p) for p in range_predicates(split.column, lower, upper, split.splits)]
     return reduce(DataFrame.unionAll, parts)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, user: str, password: str,
+              driver: str | None = None, partitioning: RangeSplit | None = None) -> DataFrame:
+    """Read a whole JDBC table, optionally in parallel ranges (see :func:`read_table`)."""
+    return read_table(spark, TableSource(table, url=url, user=user, password=password, driver=driver),
+                      partitioning)

@@ -67,6 +67,28 @@ def _kafka_offsets(topic: str, ranges: dict[int, tuple] | None, index: int, defa
     return json.dumps({topic: {str(p): code.get(r[index], r[index]) for p, r in ranges.items()}})
 
 
+def kafka_batch_options(source: TopicSource, ranges: dict[int, tuple] | None = None,
+                        min_partitions: int | None = None) -> dict[str, str]:
+    """Options of a bounded Kafka read: earliest to latest, or the given offset ranges."""
+    opts = {"kafka.bootstrap.servers": source.servers, "subscribe": source.topic,
+            "startingOffsets": _kafka_offsets(source.topic, ranges, 0, EARLIEST),
+            "endingOffsets": _kafka_offsets(source.topic, ranges, 1, LATEST),
+            "failOnDataLoss": "false"}
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    return {**opts, **source.options}
+
+
+def kafka_stream_options(source: TopicSource, starting: str = LATEST, fail_on_data_loss: bool = False,
+                         max_per_trigger: int | None = None) -> dict[str, str]:
+    """Options of a Kafka stream: where to start without a checkpoint, and loss tolerance."""
+    opts = {"kafka.bootstrap.servers": source.servers, "subscribe": source.topic,
+            "startingOffsets": starting, "failOnDataLoss": str(fail_on_data_loss).lower()}
+    if max_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    return {**opts, **source.options}
+
+
 def _file_reader(spark: SparkSession, source: TopicSource, stream: bool):
     reader = (spark.readStream if stream else spark.read).format(source.format).schema(ENVELOPE)
     if source.glob:
@@ -98,15 +120,8 @@ def read_topic(spark: SparkSession, source: TopicSource,
     """
     source.validate()
     if source.is_kafka:
-        df = (spark.read.format("kafka")
-              .option("kafka.bootstrap.servers", source.servers)
-              .option("subscribe", source.topic)
-              .option("startingOffsets", _kafka_offsets(source.topic, ranges, 0, EARLIEST))
-              .option("endingOffsets", _kafka_offsets(source.topic, ranges, 1, LATEST))
-              .option("failOnDataLoss", "false")
-              .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
-              .options(**source.options).load())
-        return df
+        opts = kafka_batch_options(source, ranges, min_partitions or spark.sparkContext.defaultParallelism)
+        return spark.read.format("kafka").options(**opts).load()
     df = _file_reader(spark, source, stream=False).load(source.path)
     df = df.where(F.col("topic") == source.topic)
     window = offset_window(ranges or {})
@@ -124,14 +139,8 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, starting: str =
     """
     source.validate()
     if source.is_kafka:
-        reader = (spark.readStream.format("kafka")
-                  .option("kafka.bootstrap.servers", source.servers)
-                  .option("subscribe", source.topic)
-                  .option("startingOffsets", starting)
-                  .option("failOnDataLoss", str(fail_on_data_loss).lower()))
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        return reader.options(**source.options).load()
+        opts = kafka_stream_options(source, starting, fail_on_data_loss, max_per_trigger)
+        return spark.readStream.format("kafka").options(**opts).load()
     reader = _file_reader(spark, source, stream=True)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
