@@ -4,8 +4,9 @@ Each shard is one document: ``[``, newline, the rows as JSON objects joined
 by comma and newline, newline, ``]``.  Rows are hashed to shards, sorted, and
 streamed by the task that owns the shard straight into its file, so memory
 stays constant however large a shard is and no row passes through the
-driver.  Files are written under a temporary name and renamed into place, so
-a retried task leaves one complete file.
+driver.  Files are written under a hidden temporary name and renamed into
+place, so a retried or speculative task leaves one complete file, and a task
+that dies mid-write leaves nothing that readers pick up.
 """
 
 from __future__ import annotations
@@ -77,8 +78,10 @@ def _shard_writer(target: str, single: bool, s3: dict[str, str]):
                     if state["out"] is not None:
                         close()
                     final = base if single else f"{base.rstrip('/')}/part-{shard:05d}.json"
-                    tmp = f"{final}.{uuid.uuid4().hex}.tmp"
-                    filesystem.create_dir(final.rsplit("/", 1)[0], recursive=True)
+                    parent, name = final.rsplit("/", 1)
+                    # A leading dot hides a half-written file from readers if the task dies.
+                    tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
+                    filesystem.create_dir(parent, recursive=True)
                     state.update(out=filesystem.open_output_stream(tmp), shard=shard, rows=0, tmp=tmp,
                                  final=final)
                     state["out"].write(OPEN.encode())
