@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 
 import pandas as pd
@@ -11,32 +12,44 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from landfall.operators.changes import VersionedTable, upsert
 
 _RETRY_OUT = "topic string, partition int, offset bigint, timestamp timestamp, value binary, _ms bigint"
-_RETRY_STATE = "values array<binary>, offsets array<bigint>, times array<bigint>"
+_RETRY_STATE = "values array<binary>, times array<bigint>"
 
 
 def _retry_filter(horizon_ms: int):
-    """Group function: drop rows repeating a lower-offset value within the horizon."""
+    """Group function: drop rows repeating a lower-offset value within the horizon.
+
+    Rows of one topic partition arrive in offset order (batch after batch,
+    and sorted within a batch), so every remembered entry has a lower offset
+    and a row repeats one exactly when some remembered time of the same value
+    lies within the horizon.  Each value keeps its distinct times sorted, so
+    the check is a binary search even when one value repeats very often.
+    """
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        seen: dict[bytes, list[tuple[int, int]]] = {}
+        seen: dict[bytes, list[int]] = {}
         if state.exists:
-            values, offsets, times = state.get
-            for v, o, t in zip(values, offsets, times):
-                seen.setdefault(bytes(v), []).append((int(o), int(t)))
+            values, times = state.get
+            for v, t in zip(values, times):
+                seen.setdefault(bytes(v), []).append(int(t))
+            for ts in seen.values():
+                ts.sort()
         new = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
         keep = []
-        for v, off, ms in zip(new["value"].tolist(), new["offset"].tolist(), new["_ms"].tolist()):
-            prior = seen.setdefault(bytes(v), [])
-            keep.append(not any(o < off and abs(t - ms) <= horizon_ms for o, t in prior))
-            prior.append((int(off), int(ms)))
-        # Keep only entries a future message could still be within reach of.
-        newest = max(t for entries in seen.values() for _, t in entries)
+        for v, ms in zip(new["value"].tolist(), new["_ms"].tolist()):
+            ts = seen.setdefault(bytes(v), [])
+            i = bisect.bisect_left(ts, ms - horizon_ms)
+            keep.append(not (i < len(ts) and ts[i] <= ms + horizon_ms))
+            j = bisect.bisect_left(ts, ms)
+            if j == len(ts) or ts[j] != ms:
+                ts.insert(j, ms)
+        # Keep only times a future message could still be within reach of.
+        newest = max(ts[-1] for ts in seen.values() if ts)
         watermark = state.getCurrentWatermarkMs()
         floor = max(watermark, newest) - horizon_ms
-        kept = [(v, o, t) for v, entries in seen.items() for o, t in entries if t >= floor]
-        state.update(([v for v, _, _ in kept], [o for _, o, _ in kept], [t for _, _, t in kept]))
+        kept = [(v, t) for v, ts in seen.items() for t in ts[bisect.bisect_left(ts, floor):]]
+        state.update(([v for v, _ in kept], [t for _, t in kept]))
         state.setTimeoutTimestamp(max(newest + horizon_ms, watermark + 1))
         out = new[keep]
         if len(out):
@@ -51,8 +64,8 @@ def drop_retries(messages: DataFrame, horizon: str = "10 minutes", horizon_ms: i
     A message is dropped when an earlier-offset message of the same topic
     partition has byte-identical, non-null value and a timestamp at most the
     horizon away.  Values are hashed into ``buckets`` per partition; each
-    bucket's state holds only the (value, offset, time) entries still within
-    the horizon and expires with the event-time watermark.  Null values pass
+    bucket's state holds only the (value, time) entries still within the
+    horizon and expires with the event-time watermark.  Null values pass
     through untouched.
     """
     m = (messages.select("topic", "partition", "offset", "timestamp", "value",

@@ -50,12 +50,13 @@ def test_landing_stream_restart_exactly_once(spark, sf01, py_sf, scratch):
         check_pairing(spark, f"{root}/iot_data", f"{scratch}/other-checkpoint")
 
 
-def test_drain_twice_adds_nothing(spark, sf01, py_sf, scratch):
+def test_drain_twice_adds_nothing(spark, tables, scratch):
     root = f"{scratch}/lake"
     for _ in range(2):
-        S.land_topic_stream(spark, S.topic_stream_source(sf01), root, "json", trigger="availableNow") \
+        S.land_topic_stream(spark, S.topic_stream_source(tables), root, "json", trigger="availableNow") \
             .awaitTermination()
-    assert_same(S.read_landed(spark, root, "json"), [{f: r[f] for f in FIELDS} for r in py_sf])
+    py = python_readings(spark, tables)
+    assert_same(S.read_landed(spark, root, "json"), [{f: r[f] for f in FIELDS} for r in py])
 
 
 def test_parquet_sink_is_independent(spark, sf01, py_sf, scratch):
@@ -124,3 +125,38 @@ def test_late_routing(spark, sf01, py_sf, scratch):
     want = [{"partition": r["partition"], "offset": r["offset"], "device_id": r["device_id"],
              "sink": "late" if (r["partition"], r["offset"]) in late else "main"} for r in py_sf]
     assert_same(got, want)
+
+
+def test_stream_dedup_hot_value(spark, scratch):
+    # Made-up messages: one payload repeated very often, times stepping back and
+    # repeats just inside and just outside the ten-minute horizon, in two deliveries.
+    import random
+    rnd = random.Random(5)
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows, t = [], 0.0
+    for off in range(3000):
+        t += rnd.choice([1, 30, 200, 590, 601, 700]) - (90 if rnd.random() < 0.1 else 0)
+        value = b"hot" if rnd.random() < 0.6 else rnd.choice([b"a", b"b", None])
+        rows.append((None, value, "iot_data", off % 2, off, base + dt.timedelta(seconds=t), 0))
+    schema = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+              "timestampType int")
+    folder = f"{scratch}/topic"
+    spark.createDataFrame(rows[:1500], schema).write.parquet(folder)
+    source = TopicSource("iot_data", path=folder)
+    root = f"{scratch}/out"
+    from landfall.streaming.sinks import stream_to_files
+    from landfall.streaming.stateful import drop_retries
+    from landfall.sources.topic import read_topic_stream
+    q = stream_to_files(drop_retries(read_topic_stream(spark, source)), "parquet", f"{root}/m", f"{root}/c")
+    q.processAllAvailable()
+    spark.createDataFrame(rows[1500:], schema).write.mode("append").parquet(folder)
+    q.processAllAvailable()
+    q.stop()
+    horizon = dt.timedelta(minutes=10)
+    want = []
+    for r in rows:
+        if r[1] is None or not any(o[3] == r[3] and o[1] == r[1] and o[4] < r[4] and abs(o[5] - r[5]) <= horizon
+                                   for o in rows):
+            want.append({"partition": r[3], "offset": r[4]})
+    got = spark.read.parquet(f"{root}/m").select("partition", "offset")
+    assert_same(got, want)
