@@ -165,7 +165,7 @@ def brokers_upsert_merge(table: VersionedTable, updates: DataFrame) -> DataFrame
     return table.read(version)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results as SQL (DuckDB)
 # Each constant states a query's result over the ``brokers`` table in plain
 # SQL; tests compare the Spark job with it.
 

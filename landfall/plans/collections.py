@@ -187,7 +187,7 @@ def product_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if(F.col("in_stock")).alias("in_stock")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results as SQL (DuckDB)
 # Results over the ``installations``, ``products`` and ``brokers`` tables in
 # plain SQL; tests compare the Spark jobs with them.
 

@@ -456,7 +456,7 @@ def publish_readings_to_topic(spark: SparkSession, data_dir: str, servers: str |
     return spark.read.parquet(spool).select("key", "value", "topic")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results as SQL (DuckDB)
 # Results over the ``iot_messages`` table that need no JSON decoding.
 
 PARTITION_OFFSET_AUDIT_SQL = """

@@ -211,7 +211,7 @@ def sales_unmatched_products(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count("*").alias("lines"), revenue().alias("revenue")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results as SQL (DuckDB)
 # Results over the ``sales_ledger`` and ``products`` tables in plain SQL;
 # tests compare the Spark jobs with them.  VALID_SALES_SQL is the typed,
 # valid lines every report starts from.
