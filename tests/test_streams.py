@@ -87,7 +87,9 @@ def test_hourly_counts_stream_equals_batch_when_in_order(spark, sf01, scratch):
     first()
     q = S.start_hourly_counts(spark, TopicSource("iot_data", path=folder), root)
     q.processAllAvailable()
+    q.stop()
     second()
+    q = S.start_hourly_counts(spark, TopicSource("iot_data", path=folder), root)
     q.processAllAvailable()
     # Later messages with no payload advance the watermark; the second one's
     # batch applies it and closes the last windows.
@@ -149,7 +151,10 @@ def test_stream_dedup_hot_value(spark, scratch):
     from landfall.sources.topic import read_topic_stream
     q = stream_to_files(drop_retries(read_topic_stream(spark, source)), "parquet", f"{root}/m", f"{root}/c")
     q.processAllAvailable()
+    q.stop()
+    # Restart on the same checkpoint: the remembered values come back from state.
     spark.createDataFrame(rows[1500:], schema).write.mode("append").parquet(folder)
+    q = stream_to_files(drop_retries(read_topic_stream(spark, source)), "parquet", f"{root}/m", f"{root}/c")
     q.processAllAvailable()
     q.stop()
     horizon = dt.timedelta(minutes=10)
