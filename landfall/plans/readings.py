@@ -25,7 +25,7 @@ from landfall.operators.sequences import silence_gaps, sessions, sliding_sums
 from landfall.schemas import FLAT_READING_COLUMNS, READING
 from landfall.session import work_dir
 from landfall.sinks.json_array import write_json_array
-from landfall.sinks.snapshots import write_days
+from landfall.sinks.snapshots import write_day, write_days
 from landfall.sinks.topic import write_topic
 from landfall.sources.topic import TopicSource, read_topic
 
@@ -393,7 +393,6 @@ def land_readings_by_day(spark: SparkSession, data_dir: str, root: str | None =
     empty); without, every day present is written in one pass and only those
     days are replaced.  Returns the dataset read back with ``dt`` as text.
     """
-    from landfall.sinks.snapshots import write_day
     root = root or work_dir(spark, "land_readings_by_day")
     d = decode(messages(spark, data_dir)).withColumn("dt", utc_day_text("arrival"))
     cols = ["dt", "partition", "offset", *FLAT_READING_COLUMNS]
