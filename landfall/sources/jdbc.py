@@ -108,7 +108,9 @@ def read_table(spark: SparkSession, source: TableSource, split: RangeSplit | Non
     Over JDBC the split becomes Spark's own ``partitionColumn`` options, whose
     first and last partitions are open-ended, so no row is lost; the bounds
     come from a ``MIN``/``MAX`` query the database answers.  On a file export
-    the same range predicates are applied as pushed-down filters.
+    the same range predicates become pushed-down Parquet filters; an export
+    written in key order (as database dumps are) keeps ranges in disjoint row
+    groups, so the ranges together still read the data about once.
     """
     source.validate()
     if source.is_jdbc:
