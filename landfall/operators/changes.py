@@ -75,6 +75,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
         self.spark, self.path, self.fmt = spark, path.rstrip("/"), fmt
+        self._written: list[int] = []
 
     def versions(self) -> list[int]:
         out = []
@@ -95,8 +96,22 @@ class VersionedTable:
             vs = self.versions()
             version = vs[-1] + 1 if vs else 0
         df.write.mode("overwrite").format(self.fmt).save(f"{self.path}/v={version}")
+        if version not in self._written:
+            self._written.append(version)
         return version
 
+    def prune(self, keep: int = 3) -> None:
+        """Drop versions this object wrote, except the newest ``keep`` of all versions.
+
+        Versions written by other runs are never touched, so a long-running
+        stream does not pile up versions, while earlier history stays.
+        """
+        newest = self.versions()[-keep:]
+        for v in list(self._written):
+            if v not in newest and v < max(newest, default=v + 1):
+                paths.remove_tree(self.spark, f"{self.path}/v={v}")
+                self._written.remove(v)
+
 
 def upsert(target: DataFrame | None, updates: DataFrame, key: str,
            newer: Column | None = None) -> DataFrame:

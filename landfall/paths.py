@@ -51,3 +51,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder.  Callers pass only folders they created in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

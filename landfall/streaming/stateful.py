@@ -102,16 +102,18 @@ def hourly_counts_stream(readings: DataFrame, lateness: str = "10 minutes",
                     F.col("w.end").alias("window_end"), "readings", "avg_temperature"))
 
 
-def upsert_latest(table: VersionedTable, key: str, latest_of, newer):
+def upsert_latest(table: VersionedTable, key: str, latest_of, newer, keep: int = 3):
     """A ``foreachBatch`` function merging each micro-batch into ``table`` by ``key``.
 
     ``latest_of`` reduces a batch to one row per key; ``newer`` decides
     whether a batch row replaces the stored one.  Batch ``n`` writes version
     ``n + 1`` from the newest version at or below ``n``, so a replayed batch
-    rewrites the same version with the same rows.
+    rewrites the same version with the same rows.  Versions this query wrote
+    are pruned to the newest ``keep``, enough for a replay to find its base.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = latest_of(batch)
         merged = upsert(table.read(batch_id), latest, key, newer)
         table.write(merged, batch_id + 1)
+        table.prune(keep)
     return merge

@@ -181,3 +181,15 @@ def test_dense_rank_matches_window(spark):
     want = df.withColumn("rank", F.when(df["v"].isNotNull(), F.dense_rank().over(
         Window.partitionBy("g").orderBy(df["v"].desc()))))
     assert_same(got, [r.asDict() for r in want.collect()])
+
+
+def test_prune_keeps_newest_and_foreign_versions(spark, scratch):
+    path = f"{scratch}/t"
+    other = VersionedTable(spark, path)
+    other.write(_snap(spark, [(1, "a", None)]))
+    table = VersionedTable(spark, path)
+    for i in range(5):
+        table.write(_snap(spark, [(i, "x", None)]))
+    table.prune(keep=2)
+    assert table.versions() == [0, 4, 5]
+    assert_same(table.read(), [{"id": 4, "name": "x", "country": None}])
