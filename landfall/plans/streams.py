@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.functions.days import parse_day, utc_day, utc_day_text
+from landfall.functions.days import parse_day, stamp_day, utc_day
 from landfall.functions.decode import flatten_location, text_of
 from landfall.operators.changes import VersionedTable
 from landfall.plans.readings import LATEST_COLUMNS, TOPIC, decode, latest_per_device
@@ -37,7 +37,7 @@ def decoded_stream(spark: SparkSession, source: TopicSource, starting: str = "la
     """Stream of decoded messages (envelope columns, reading fields, ``dt``)."""
     s = read_topic_stream(spark, source, starting=starting, fail_on_data_loss=False,
                           max_per_trigger=max_per_trigger)
-    return decode(s).withColumn("dt", utc_day_text("arrival"))
+    return stamp_day(decode(s), "arrival")
 
 
 def _nested(df: DataFrame) -> DataFrame:
