@@ -84,15 +84,22 @@ def encode_rows_json(spark: SparkSession, data_dir: str) -> DataFrame:
 EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
 
-def broker_reason(df: DataFrame) -> DataFrame:
-    """Add ``reason``: the first failing check among 'email', 'phone' and 'name'."""
-    email_ok = F.col("email").rlike(EMAIL_PATTERN)
+def broker_checks(df: DataFrame) -> DataFrame:
+    """Add ``_email_ok``, ``_phone_bad`` and ``_name_bad`` rule outcomes (never null)."""
     digits = F.length(F.regexp_replace(F.col("phone"), r"[^0-9]", ""))
     phone_bad = F.col("phone").isNotNull() & (
         F.col("phone").rlike(r"[^0-9 +\-()]") | (digits < 7) | (digits > 15))
-    name_bad = F.coalesce(trim_ws("name"), F.lit("")) == ""
-    return df.withColumn("reason", first_failure([
-        ("email", ~F.coalesce(email_ok, F.lit(False))), ("phone", phone_bad), ("name", name_bad)]))
+    return (df.withColumn("_email_ok", F.coalesce(F.col("email").rlike(EMAIL_PATTERN), F.lit(False)))
+            .withColumn("_phone_bad", F.coalesce(phone_bad, F.lit(False)))
+            .withColumn("_name_bad", F.coalesce(trim_ws("name"), F.lit("")) == ""))
+
+
+def broker_reason(df: DataFrame) -> DataFrame:
+    """Add ``reason``: the first failing check among 'email', 'phone' and 'name'."""
+    checked = broker_checks(df)
+    reason = first_failure([("email", ~F.col("_email_ok")), ("phone", F.col("_phone_bad")),
+                            ("name", F.col("_name_bad"))])
+    return checked.withColumn("reason", reason).drop("_email_ok", "_phone_bad", "_name_bad")
 
 
 def brokers_quarantine_invalid(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -114,6 +121,18 @@ def brokers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count("*").alias("brokers")))
 
 
+def broker_contact_quality_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised country: brokers, usable emails, phones given and usable phones.
+
+    The email and phone rules are those of the broker validation.
+    """
+    checked = broker_checks(brokers(spark, data_dir))
+    return (checked.groupBy(trim_lower("country").alias("country"))
+            .agg(F.count("*").alias("brokers"), F.count_if(F.col("_email_ok")).alias("valid_email"),
+                 F.count("phone").alias("with_phone"),
+                 F.count_if(F.col("phone").isNotNull() & ~F.col("_phone_bad")).alias("valid_phone")))
+
+
 def brokers_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brokers per email domain (text after the last '@', trimmed, lower-cased)."""
     e = F.col("email")
@@ -191,6 +210,16 @@ FROM (SELECT CAST(date_trunc('month', joined_at) AS DATE) AS month, count(*) AS
       FROM brokers WHERE joined_at IS NOT NULL GROUP BY 1)
 """
 
+CONTACT_QUALITY_BY_COUNTRY_SQL = f"""
+SELECT NULLIF(lower({_TRIM.format('country')}), '') AS country, count(*) AS brokers,
+       count(*) FILTER (WHERE coalesce(regexp_full_match(email, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+'), false))
+         AS valid_email,
+       count(phone) AS with_phone,
+       count(*) FILTER (WHERE phone IS NOT NULL AND NOT regexp_matches(phone, '[^0-9 +\\-()]')
+                        AND length(regexp_replace(phone, '[^0-9]', '', 'g')) BETWEEN 7 AND 15) AS valid_phone
+FROM brokers GROUP BY 1
+"""
+
 INVALID_BROKERS_SQL = f"""
 SELECT id, reason FROM (
   SELECT id, CASE

@@ -125,6 +125,18 @@ def installation_capacity_rollup(spark: SparkSession, data_dir: str) -> DataFram
             .select("level", "country", "type", "installations", "capacity_kw"))
 
 
+STATUSES = ["active", "maintenance", "decommissioned"]
+
+
+def installation_status_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised country: installations by status, with unknown statuses counted apart."""
+    i = installations(spark, data_dir).select(
+        trim_lower(F.col("location.country")).alias("country"), trim_lower("status").alias("status"))
+    counts = [F.count_if(F.col("status") == s).alias(s) for s in STATUSES]
+    unknown = F.count_if(F.col("status").isNull() | ~F.col("status").isin(STATUSES)).alias("unknown")
+    return i.groupBy("country").agg(F.count("*").alias("installations"), *counts, unknown)
+
+
 def repeated_installation_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installation documents whose content (all but ``_id``) repeats another's.
 
@@ -225,6 +237,18 @@ FROM (SELECT lower({_TRIM.format('location.country')}) AS country, lower({_TRIM.
 GROUP BY ROLLUP (country, type)
 """
 
+STATUS_BY_COUNTRY_SQL = f"""
+SELECT country, count(*) AS installations,
+       count(*) FILTER (WHERE status = 'active') AS active,
+       count(*) FILTER (WHERE status = 'maintenance') AS maintenance,
+       count(*) FILTER (WHERE status = 'decommissioned') AS decommissioned,
+       count(*) FILTER (WHERE status IS NULL OR status NOT IN ('active', 'maintenance', 'decommissioned'))
+         AS unknown
+FROM (SELECT NULLIF(lower({_TRIM.format('location.country')}), '') AS country,
+             NULLIF(lower({_TRIM.format('status')}), '') AS status FROM installations)
+GROUP BY country
+"""
+
 REPEATED_INSTALLATIONS_SQL = """
 WITH groups AS (
   SELECT name, type, location, status, installed_at, capacity_kw, min(_id) AS group_id

@@ -102,6 +102,12 @@ def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
         *[F.col("raw_" + c).alias(c) for c in TEXT_COLUMNS], "failed")
 
 
+def sales_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines of the export per first failing column, to watch export quality."""
+    checked = checked_sales(sales_text(spark, data_dir))
+    return checked.where(F.col("failed").isNotNull()).groupBy("failed").agg(F.count("*").alias("lines"))
+
+
 # ---------------------------------------------------------------- reports
 
 def revenue(c: str = "total_sales") -> Column:
@@ -245,6 +251,23 @@ FROM sales_ledger
 """
 _NAME = f"lower(regexp_replace({_TRIM.format('{0}')}, '\\s+', ' ', 'g'))"
 
+QUARANTINE_REASONS_SQL = f"""
+SELECT failed, count(*) AS lines FROM (
+  SELECT CASE
+    WHEN NOT coalesce(regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'), false)
+         OR try_strptime(d, '%Y-%m-%d') IS NULL THEN 'date'
+    WHEN coalesce(p, '') = '' THEN 'product'
+    WHEN NOT coalesce(regexp_full_match(q, '[0-9]+'), false) OR coalesce(TRY_CAST(q AS INTEGER), 0) < 1
+      THEN 'quantity'
+    WHEN NOT coalesce(regexp_full_match(up, '[0-9]+(\\.[0-9]{{1,2}})?'), false) THEN 'unit_price'
+    WHEN NOT coalesce(regexp_full_match(ts, '[0-9]+(\\.[0-9]{{1,2}})?'), false) THEN 'total_sales'
+  END AS failed
+  FROM (SELECT {_TRIM.format('"date"')} AS d, {_TRIM.format('product')} AS p,
+               {_TRIM.format('quantity')} AS q, {_TRIM.format('unit_price')} AS up,
+               {_TRIM.format('total_sales')} AS ts FROM sales_ledger))
+WHERE failed IS NOT NULL GROUP BY failed
+"""
+
 TOTAL_MISMATCH_SQL = f"""
 SELECT sale_date, product, customer_id, quantity, unit_price, total_sales,
        CAST(quantity * unit_price AS DECIMAL(24,2)) AS expected_total,

@@ -15,6 +15,9 @@ CASES = [
     (brokers.brokers_email_domains, brokers.BROKERS_PER_EMAIL_DOMAIN_SQL),
     (brokers.brokers_joined_per_month, brokers.BROKERS_JOINED_PER_MONTH_SQL),
     (brokers.brokers_quarantine_invalid, brokers.INVALID_BROKERS_SQL),
+    (brokers.broker_contact_quality_by_country, brokers.CONTACT_QUALITY_BY_COUNTRY_SQL),
+    (collections.installation_status_by_country, collections.STATUS_BY_COUNTRY_SQL),
+    (sales.sales_quarantine_reasons, sales.QUARANTINE_REASONS_SQL),
     (collections.tag_collection_source, collections.TAGGED_PRODUCTS_SQL),
     (collections.union_collections_by_name, collections.MERGED_COLLECTIONS_SQL),
     (collections.merge_collections_snapshot, collections.MERGED_COLLECTIONS_SQL),
