@@ -162,8 +162,9 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, root: str | None
     root = root or work_dir(spark, "quarantine_bad_messages")
     tagged = message_reasons(messages(spark, data_dir)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "readings").otherwise("quarantine"))
+    # Raw text is kept only where it is needed: on quarantined messages.
     out = tagged.select("outcome", "partition", "offset", "arrival", *FLAT_READING_COLUMNS,
-                        text_of("value").alias("value_text"), "reason")
+                        F.when(F.col("reason").isNotNull(), text_of("value")).alias("value_text"), "reason")
     out.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/landed")
     back = spark.read.parquet(f"{root}/landed")
     return (back.where(F.col("outcome") == "quarantine")

@@ -88,9 +88,13 @@ def sales_typed_quarantine(spark: SparkSession, data_dir: str, root: str | None
     """
     root = root or work_dir(spark, "sales_typed_quarantine")
     checked = checked_sales(sales_text(spark, data_dir))
-    outcome = F.when(F.col("failed").isNull(), "typed").otherwise("quarantine")
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
-        f"{root}/sales")
+    bad = F.col("failed").isNotNull()
+    # Typed lines keep typed columns only; quarantined lines keep their raw text.
+    landed = checked.select(
+        F.when(bad, "quarantine").otherwise("typed").alias("outcome"),
+        *[F.when(~bad, F.col(c)).alias(c) for c in TYPED_COLUMNS],
+        *[F.when(bad, F.col("raw_" + c)).alias("raw_" + c) for c in TEXT_COLUMNS], "failed")
+    landed.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/sales")
     landed = spark.read.parquet(f"{root}/sales")
     return landed.where(F.col("outcome") == "typed").select(*TYPED_COLUMNS)
 

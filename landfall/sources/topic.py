@@ -80,12 +80,19 @@ def kafka_batch_options(source: TopicSource, ranges: dict[int, tuple] | None = N
 
 
 def kafka_stream_options(source: TopicSource, starting: str = LATEST, fail_on_data_loss: bool = False,
-                         max_per_trigger: int | None = None) -> dict[str, str]:
-    """Options of a Kafka stream: where to start without a checkpoint, and loss tolerance."""
+                         max_per_trigger: int | None = None,
+                         min_partitions: int | None = None) -> dict[str, str]:
+    """Options of a Kafka stream: where to start without a checkpoint, loss tolerance, batch size.
+
+    ``min_partitions`` splits a large backlog of one Kafka partition over
+    several tasks per micro-batch.
+    """
     opts = {"kafka.bootstrap.servers": source.servers, "subscribe": source.topic,
             "startingOffsets": starting, "failOnDataLoss": str(fail_on_data_loss).lower()}
     if max_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     return {**opts, **source.options}
 
 
@@ -139,7 +146,8 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, starting: str =
     """
     source.validate()
     if source.is_kafka:
-        opts = kafka_stream_options(source, starting, fail_on_data_loss, max_per_trigger)
+        opts = kafka_stream_options(source, starting, fail_on_data_loss, max_per_trigger,
+                                    spark.sparkContext.defaultParallelism)
         return spark.readStream.format("kafka").options(**opts).load()
     reader = _file_reader(spark, source, stream=True)
     if max_per_trigger:
