@@ -193,3 +193,18 @@ def test_prune_keeps_newest_and_foreign_versions(spark, scratch):
     table.prune(keep=2)
     assert table.versions() == [0, 4, 5]
     assert_same(table.read(), [{"id": 4, "name": "x", "country": None}])
+
+
+def test_merge_keeps_columns_of_an_empty_collection(spark, sf01, scratch):
+    from landfall.plans.collections import merge_collections
+    from landfall.sources.collections import CollectionSource
+    empty = f"{scratch}/empty_products"
+    spark.read.parquet(f"{sf01}/products.parquet").where("1 = 0").write.parquet(empty)
+    sources = {"installations": CollectionSource("installations", path=f"{sf01}/installations.parquet",
+                                                 format="parquet"),
+               "products": CollectionSource("products", path=empty, format="parquet")}
+    path, df = merge_collections(spark, sources, scratch, "20260315")
+    assert {"sku", "specs", "price_usd"} <= set(df.columns)
+    back = spark.read.schema(df.schema).json(path)
+    assert back.count() == spark.read.parquet(f"{sf01}/installations.parquet").count()
+    assert {r["source"] for r in back.select("source").distinct().collect()} == {"installations"}

@@ -165,3 +165,13 @@ def test_stream_dedup_hot_value(spark, scratch):
             want.append({"partition": r[3], "offset": r[4]})
     got = spark.read.parquet(f"{root}/m").select("partition", "offset")
     assert_same(got, want)
+
+
+def test_uncommitted_files_do_not_show(spark, sf01, py_sf, scratch):
+    root = f"{scratch}/lake"
+    S.land_topic_stream(spark, S.topic_stream_source(sf01), root, "json", trigger="availableNow").awaitTermination()
+    # A made-up part file, as left by a batch that failed before its commit.
+    stray = f"{root}/iot_data/dt=20260301/part-99999-uncommitted.json"
+    with open(stray, "w", encoding="utf-8") as fh:
+        fh.write('{"device_id": 123456, "temperature": 1.0}\n')
+    assert S.read_landed(spark, root, "json").count() == len(py_sf)
