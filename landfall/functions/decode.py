@@ -70,8 +70,8 @@ def decode_readings(df: DataFrame, schema: T.StructType = READING, column: str =
                     keep: Iterable[str] = (), corrupt_column: str | None = None) -> DataFrame:
     """Payload bytes to typed reading columns, keeping ``keep`` envelope columns.
 
-    The three projections collapse into one by Catalyst, so ``from_json``
-    runs once per message.
+    Cast, parse and expansion run in one pass; ``from_json`` is evaluated
+    once per message (see :func:`parse_json`).
     """
     keep = list(keep)
     text = payload_text(df, column, keep, alias="_payload")
