@@ -62,3 +62,17 @@ def test_s3a_options_keep_tls_on():
     assert opts["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
     assert opts["spark.hadoop.fs.s3a.multipart.size"] == "104857600"
     assert opts["spark.hadoop.fs.s3a.impl"] == "org.apache.hadoop.fs.s3a.S3AFileSystem"
+
+
+def test_json_array_paths_map_to_arrow_file_systems(tmp_path):
+    from pyarrow import fs
+
+    from landfall.sinks.json_array import _arrow_fs
+    local, path = _arrow_fs(f"file:{tmp_path}/x.json", {})
+    assert isinstance(local, fs.LocalFileSystem) and path == f"{tmp_path}/x.json"
+    local, path = _arrow_fs(f"{tmp_path}/y.json", {})
+    assert path == f"{tmp_path}/y.json"
+    # Made-up endpoint and keys for the test; nothing is contacted.
+    s3, path = _arrow_fs("s3a://lake/iot_data/20260301.json",
+                         {"endpoint": "http://store:9000", "access": "made-up", "secret": "made-up", "ssl": "false"})
+    assert isinstance(s3, fs.S3FileSystem) and path == "lake/iot_data/20260301.json"
