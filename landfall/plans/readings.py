@@ -295,6 +295,32 @@ def device_temperature_trend(spark: SparkSession, data_dir: str,
 
 # ---------------------------------------------------------------- per day / place
 
+def device_offline_alerts(spark: SparkSession, data_dir: str, threshold_hours: float = 6.0) -> DataFrame:
+    """Per UTC arrival day, devices whose last reading is over ``threshold_hours`` old at the day's end.
+
+    Each device is followed from the day of its first reading to the last
+    day of the topic.  Readings are first reduced to the last arrival per
+    (device, day); days are filled in per device (their number is the
+    retention, not the data size) and a running maximum carries the last
+    reading across silent days.  Returns ``day, device_id, last_seen,
+    silent_hours``.
+    """
+    r = readings(spark, data_dir)
+    per_day = r.groupBy("device_id", utc_day("arrival").alias("day")).agg(F.max("arrival").alias("_last"))
+    last_day = r.select(F.max(utc_day("arrival"))).scalar()
+    spans = per_day.groupBy("device_id").agg(F.min("day").alias("_first"))
+    days = spans.select("device_id", F.explode(F.sequence("_first", last_day)).alias("day"))
+    filled = days.join(per_day, ["device_id", "day"], "left")
+    w = Window.partitionBy("device_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    end_of_day = F.timestamp_micros(
+        (F.unix_date("day").cast("long") + 1) * 86_400_000_000)
+    silent = (F.unix_micros(end_of_day) - F.unix_micros("last_seen")) / 3_600_000_000
+    return (filled.withColumn("last_seen", F.max("_last").over(w))
+            .withColumn("silent_hours", silent)
+            .where(F.col("silent_hours") > threshold_hours)
+            .select("day", "device_id", "last_seen", "silent_hours"))
+
+
 def device_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and UTC arrival day: hours with at least one reading, and that share of the day.
 

@@ -490,3 +490,24 @@ def test_device_daily_uptime(spark, case):
     want = [dict(device_id=k[0], day=k[1], active_hours=len(v), readings=counts[k], uptime=len(v) / 24)
             for k, v in hours.items()]
     assert_same(R.device_daily_uptime(spark, data), want)
+
+
+def test_device_offline_alerts(spark, case):
+    data, py = case
+    rs = _readings(py)
+    last_day = max(day_of(r["arrival"]) for r in rs)
+    by_dev = collections.defaultdict(list)
+    for r in rs:
+        by_dev[r["device_id"]].append(utc(r["arrival"]))
+    want = []
+    for dev, ts in by_dev.items():
+        ts.sort()
+        d = ts[0].date()
+        while d <= last_day:
+            end = dt.datetime.combine(d + dt.timedelta(days=1), dt.time(), UTC)
+            seen = [t for t in ts if t < end]
+            hours = (end - seen[-1]).total_seconds() / 3600
+            if hours > 6:
+                want.append(dict(day=d, device_id=dev, last_seen=seen[-1], silent_hours=hours))
+            d += dt.timedelta(days=1)
+    assert_same(R.device_offline_alerts(spark, data), want)
