@@ -21,7 +21,8 @@ from landfall.schemas import FLAT_READING_COLUMNS, READING
 from landfall.session import work_dir
 from landfall.sources.topic import TopicSource, read_topic_stream
 from landfall.streaming.sinks import stream_to_files, stream_to_json, stream_to_parquet
-from landfall.streaming.stateful import drop_retries, hourly_counts_stream, upsert_latest
+from landfall.streaming.stateful import (drop_retries, hourly_counts_stream, payload_quality_stream,
+                                         upsert_latest)
 
 SINKS = {"json": "iot_data", "parquet": "iot_data_parquet"}
 LANDED_SCHEMA = READING.add("dt", "string")
@@ -33,11 +34,11 @@ def topic_stream_source(data_dir: str) -> TopicSource:
 
 
 def decoded_stream(spark: SparkSession, source: TopicSource, starting: str = "latest",
-                   max_per_trigger: int | None = None) -> DataFrame:
+                   max_per_trigger: int | None = None, keep_value: bool = False) -> DataFrame:
     """Stream of decoded messages (envelope columns, reading fields, ``dt``)."""
     s = read_topic_stream(spark, source, starting=starting, fail_on_data_loss=False,
                           max_per_trigger=max_per_trigger)
-    return stamp_day(decode(s), "arrival")
+    return stamp_day(decode(s, keep_value=keep_value), "arrival")
 
 
 def _nested(df: DataFrame) -> DataFrame:
@@ -119,6 +120,18 @@ def start_hourly_counts(spark: SparkSession, source: TopicSource, root: str,
     return stream_to_files(counts, "parquet", f"{root}/hourly_counts", f"{root}/checkpoints/hourly")
 
 
+def start_payload_quality(spark: SparkSession, source: TopicSource, root: str,
+                          lateness: str = "10 minutes") -> StreamingQuery:
+    """Start the stream counting payload quality per UTC arrival day into ``root/payload_quality``.
+
+    Each day is emitted once, after the watermark passes its end; messages
+    more than ``lateness`` behind the newest arrival may be left out.
+    """
+    root = root.rstrip("/")
+    counts = payload_quality_stream(decoded_stream(spark, source, keep_value=True), lateness)
+    return stream_to_files(counts, "parquet", f"{root}/payload_quality", f"{root}/checkpoints/quality")
+
+
 def start_latest_upsert(spark: SparkSession, source: TopicSource, root: str) -> StreamingQuery:
     """Start the stream that upserts each micro-batch into ``root/device_state``."""
     root = root.rstrip("/")

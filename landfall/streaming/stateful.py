@@ -102,6 +102,27 @@ def hourly_counts_stream(readings: DataFrame, lateness: str = "10 minutes",
                     F.col("w.end").alias("window_end"), "readings", "avg_temperature"))
 
 
+def payload_quality_stream(decoded: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+    """Per UTC arrival day: messages, empty, undecodable, partly and fully decoded payloads.
+
+    ``decoded`` is a decoded message stream that kept its ``value``.  Days
+    are event-time windows on ``arrival``, emitted once each closes.
+    """
+    fields = ["device_id", "temperature", "humidity", "timestamp", "lat", "lon"]
+    nulls = sum((F.col(c).isNull().cast("int") for c in fields), F.lit(0))
+    empty = F.col("value").isNull() | (F.length("value") == 0)
+    counted = (decoded.withWatermark("arrival", lateness)
+               .withColumn("_nulls", nulls)
+               .groupBy(F.window("arrival", "1 day").alias("w"))
+               .agg(F.count("*").alias("messages"),
+                    F.count_if(empty).alias("empty_payloads"),
+                    F.count_if(~empty & (F.col("_nulls") == 6)).alias("undecodable"),
+                    F.count_if(~empty & (F.col("_nulls") > 0) & (F.col("_nulls") < 6)).alias("partial"),
+                    F.count_if(~empty & (F.col("_nulls") == 0)).alias("complete")))
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("w.start")) / 86_400_000_000).cast("int"))
+    return counted.select(day.alias("day"), "messages", "empty_payloads", "undecodable", "partial", "complete")
+
+
 def upsert_latest(table: VersionedTable, key: str, latest_of, newer, keep: int = 3):
     """A ``foreachBatch`` function merging each micro-batch into ``table`` by ``key``.
 
