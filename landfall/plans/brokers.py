@@ -133,6 +133,19 @@ def broker_contact_quality_by_country(spark: SparkSession, data_dir: str) -> Dat
                  F.count_if(F.col("phone").isNotNull() & ~F.col("_phone_bad")).alias("valid_phone")))
 
 
+def broker_country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw country spelling with its normalised form and broker count.
+
+    Shows which spellings fold together under trimming and lower-casing
+    and which remain apart (other languages), as the input for a curated
+    mapping of country names.
+    """
+    b = brokers(spark, data_dir)
+    return (b.groupBy(F.col("country").alias("spelling"))
+            .agg(F.count("*").alias("brokers"))
+            .select(trim_lower("spelling").alias("country"), "spelling", "brokers"))
+
+
 def brokers_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brokers per email domain (text after the last '@', trimmed, lower-cased)."""
     e = F.col("email")
@@ -220,6 +233,11 @@ SELECT NULLIF(lower({_TRIM.format('country')}), '') AS country, count(*) AS brok
 FROM brokers GROUP BY 1
 """
 
+COUNTRY_SPELLINGS_SQL = f"""
+SELECT NULLIF(lower({_TRIM.format('country')}), '') AS country, country AS spelling, count(*) AS brokers
+FROM brokers GROUP BY country
+"""
+
 INVALID_BROKERS_SQL = f"""
 SELECT id, reason FROM (
   SELECT id, CASE

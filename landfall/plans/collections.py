@@ -75,6 +75,23 @@ def merged_collection_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "column_name string, data_type string, in_installations boolean, in_products boolean")
 
 
+def merged_collection_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collection and merged column: documents, documents with a value, and that share.
+
+    One aggregate pass over the merged collections counts non-null values of
+    every column per source; the counts are then unpivoted to one row per
+    (source, column), to watch fields appear, vanish or thin out.
+    """
+    df, _ = merged(spark, collection_sources(data_dir))
+    cols = [c for c in df.columns if c != "source"]
+    counts = df.groupBy("source").agg(F.count("*").alias("documents"),
+                                      *[F.count(F.col(c)).alias(f"n_{i}") for i, c in enumerate(cols)])
+    long = counts.unpivot(["source", "documents"], [f"n_{i}" for i in range(len(cols))], "_col", "filled")
+    names = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(f"n_{i}"), F.lit(c))])
+    return long.select("source", names[F.col("_col")].alias("column_name"), "documents", "filled",
+                       (F.col("filled") / F.col("documents")).alias("fill_rate"))
+
+
 def merge_collections_snapshot(spark: SparkSession, data_dir: str, root: str | None = None,
                                day: str = "20260315") -> DataFrame:
     """Land both collections merged as one dated JSON Lines file; return it read back."""
@@ -213,6 +230,13 @@ UNION ALL BY NAME
 SELECT * REPLACE ('products' AS source) FROM products
 """
 
+FILL_RATES_SQL = f"""
+SELECT source, column_name, documents, filled, filled / documents AS fill_rate
+FROM (UNPIVOT (SELECT source, count(*) AS documents, count(COLUMNS(* EXCLUDE (source)))
+               FROM ({MERGED_COLLECTIONS_SQL}) GROUP BY source)
+      ON COLUMNS(* EXCLUDE (source, documents)) INTO NAME column_name VALUE filled)
+"""
+
 COMPACTED_COLLECTIONS_SQL = f"""
 SELECT _id, name, source, sku, capacity_kw, price_usd FROM ({MERGED_COLLECTIONS_SQL})
 """

@@ -16,6 +16,8 @@ CASES = [
     (brokers.brokers_joined_per_month, brokers.BROKERS_JOINED_PER_MONTH_SQL),
     (brokers.brokers_quarantine_invalid, brokers.INVALID_BROKERS_SQL),
     (brokers.broker_contact_quality_by_country, brokers.CONTACT_QUALITY_BY_COUNTRY_SQL),
+    (brokers.broker_country_spellings, brokers.COUNTRY_SPELLINGS_SQL),
+    (collections.merged_collection_fill_rates, collections.FILL_RATES_SQL),
     (collections.installation_status_by_country, collections.STATUS_BY_COUNTRY_SQL),
     (sales.sales_quarantine_reasons, sales.QUARANTINE_REASONS_SQL),
     (collections.tag_collection_source, collections.TAGGED_PRODUCTS_SQL),
