@@ -111,3 +111,14 @@ def test_run_stream_stops_after_timeout(spark, sf01, scratch):
     assert (dt.datetime.now() - started).total_seconds() < 60
     assert S.read_landed(spark, scratch, "json").count() in (0, spark.read.parquet(
         f"{sf01}/iot_messages.parquet").count())
+
+
+def test_one_shard_equals_the_single_document(spark, sf01, scratch):
+    from landfall.plans import readings as R
+    source = R.topic_table(sf01)
+    single = R.backfill_topic(spark, source, scratch, "20260301")
+    sharded = R.backfill_topic(spark, source, scratch, "20260302", shards=1)
+    files = [f for f in os.listdir(sharded) if f.startswith("part-")]
+    assert len(files) == 1
+    with open(single, "rb") as a, open(os.path.join(sharded, files[0]), "rb") as b:
+        assert a.read() == b.read()
