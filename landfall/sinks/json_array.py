@@ -123,8 +123,10 @@ def write_json_array(df: DataFrame, root: str, dataset: str, day: str,
     key = [F.col(c) for c in order] or [F.col("_json")]
     rows = rows.withColumn("_shard", F.pmod(F.xxhash64(*key), F.lit(n)).cast("int"))
     if not single:
-        # Replace the day's folder the way any Spark overwrite does.
-        spark.createDataFrame([], "value string").write.mode("overwrite").text(target)
+        # Replace the day's folder the way any Spark overwrite does.  The empty
+        # write is partitioned, so it leaves no (empty, non-array) data file.
+        (spark.createDataFrame([], "value string, _part string").write.mode("overwrite")
+         .partitionBy("_part").text(target))
     laid_out = (rows.repartition(n, "_shard")
                 .sortWithinPartitions("_shard", *(order or ["_json"]))
                 .select("_shard", "_json"))

@@ -458,13 +458,15 @@ def test_json_array_backfill_and_shards(spark, case, scratch):
     assert len(_json.loads(text.replace("NaN", "null"))) == len(py)
     sharded = R.backfill_topic_json_array(spark, data, root=scratch, day="20260331", shards=7)
     assert_same(sharded, want)
-    import glob
-    files = glob.glob(f"{scratch}/iot_data/20260331/part-*.json")
+    import os
+    folder = f"{scratch}/iot_data/20260331"
+    files = [os.path.join(folder, f) for f in os.listdir(folder) if not f.startswith(("_", "."))]
     assert 1 <= len(files) <= 7
     for f in files:
         with open(f, encoding="utf-8") as fh:
             body = fh.read()
         assert body.startswith("[\n") and body.endswith("\n]")
+        assert isinstance(_json.loads(body.replace("NaN", "null")), list)
 
 
 def test_publish_round_trip(spark, case, scratch):
