@@ -113,9 +113,10 @@ def merge_collections_parquet_by_source(spark: SparkSession, data_dir: str, root
                                         day: str = "20260315") -> DataFrame:
     """Land the merged collections as Parquet split by ``source``; return it read back."""
     root = root or work_dir(spark, "merge_collections_parquet_by_source")
-    path, _ = merge_collections(spark, collection_sources(data_dir), root, day, files=None,
-                                format="parquet", partition_by=("source",))
-    back = spark.read.parquet(path)
+    path, df = merge_collections(spark, collection_sources(data_dir), root, day, files=None,
+                                 format="parquet", partition_by=("source",))
+    # The merged schema (source included, as the partition column) keeps an empty snapshot readable.
+    back = spark.read.schema(df.schema).parquet(path)
     return back.select("_id", "source", "name", "location", "specs", "price_usd", "capacity_kw")
 
 
