@@ -107,9 +107,9 @@ def brokers_quarantine_invalid(spark: SparkSession, data_dir: str, root: str | N
     root = root or work_dir(spark, "brokers_quarantine_invalid")
     checked = broker_reason(brokers(spark, data_dir))
     outcome = F.when(F.col("reason").isNull(), "landed").otherwise("quarantine")
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
-        f"{root}/brokers")
-    back = spark.read.parquet(f"{root}/brokers")
+    landed = checked.withColumn("outcome", outcome)
+    landed.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/brokers")
+    back = spark.read.schema(landed.schema).parquet(f"{root}/brokers")
     return back.where(F.col("outcome") == "quarantine").select("id", "reason")
 
 

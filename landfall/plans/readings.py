@@ -166,7 +166,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, root: str | None
     out = tagged.select("outcome", "partition", "offset", "arrival", *FLAT_READING_COLUMNS,
                         F.when(F.col("reason").isNotNull(), text_of("value")).alias("value_text"), "reason")
     out.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/landed")
-    back = spark.read.parquet(f"{root}/landed")
+    back = spark.read.schema(out.schema).parquet(f"{root}/landed")
     return (back.where(F.col("outcome") == "quarantine")
             .select("partition", "offset", "value_text", "reason"))
 

@@ -95,8 +95,8 @@ def sales_typed_quarantine(spark: SparkSession, data_dir: str, root: str | None
         *[F.when(~bad, F.col(c)).alias(c) for c in TYPED_COLUMNS],
         *[F.when(bad, F.col("raw_" + c)).alias("raw_" + c) for c in TEXT_COLUMNS], "failed")
     landed.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/sales")
-    landed = spark.read.parquet(f"{root}/sales")
-    return landed.where(F.col("outcome") == "typed").select(*TYPED_COLUMNS)
+    back = spark.read.schema(landed.schema).parquet(f"{root}/sales")
+    return back.where(F.col("outcome") == "typed").select(*TYPED_COLUMNS)
 
 
 def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ place.  Progress lives in ``root/checkpoints/<format>``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.days import parse_day, stamp_day, utc_day
@@ -25,7 +25,13 @@ from landfall.streaming.stateful import (drop_retries, hourly_counts_stream, pay
                                          upsert_latest)
 
 SINKS = {"json": "iot_data", "parquet": "iot_data_parquet"}
-LANDED_SCHEMA = READING.add("dt", "string")
+# A new struct: StructType.add would modify READING itself.
+LANDED_SCHEMA = T.StructType(READING.fields + [T.StructField("dt", T.StringType())])
+ROUTED_SCHEMA = ("partition int, offset bigint, arrival timestamp, device_id int, temperature double, "
+                 "humidity double, timestamp string, lat double, lon double")
+HOURLY_SCHEMA = "device_id int, window_start timestamp, window_end timestamp, readings bigint, avg_temperature double"
+QUALITY_SCHEMA = ("day date, messages bigint, empty_payloads bigint, undecodable bigint, partial bigint, "
+                  "complete bigint")
 
 
 def topic_stream_source(data_dir: str) -> TopicSource:
@@ -108,7 +114,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str, root: str | None =
     msgs = read_topic_stream(spark, source or topic_stream_source(data_dir))
     kept = drop_retries(msgs)
     _run_until_idle(stream_to_files(kept, "parquet", f"{root}/messages", f"{root}/checkpoints/dedup"))
-    back = spark.read.parquet(f"{root}/messages")
+    back = spark.read.schema(kept.schema).parquet(f"{root}/messages")
     return back.select("partition", "offset", text_of("value").alias("value_text"))
 
 
@@ -171,7 +177,8 @@ def stream_late_reading_quarantine(spark: SparkSession, data_dir: str, root: str
     root = (root or work_dir(spark, "stream_late_reading_quarantine")).rstrip("/")
     for q in start_late_routing(spark, topic_stream_source(data_dir), root):
         _run_until_idle(q)
-    parts = [spark.read.parquet(f"{root}/{name}").select("partition", "offset", "device_id",
-                                                          F.lit(name).alias("sink"))
+    # An explicit schema keeps a sink that received no rows readable.
+    parts = [spark.read.schema(ROUTED_SCHEMA).parquet(f"{root}/{name}")
+             .select("partition", "offset", "device_id", F.lit(name).alias("sink"))
              for name in ("main", "late")]
     return parts[0].unionByName(parts[1])

@@ -45,3 +45,11 @@ def test_sequences_aggregate_before_ordering(spark, sf01):
         aggregate_at = tree.rfind("HashAggregate")
         # In the printed tree, deeper operators come later: the bucket aggregate feeds the window.
         assert window_at != -1 and aggregate_at > window_at
+
+
+def test_declared_schemas_stay_unchanged():
+    # Deriving the landed schema must not alter the shared reading schema.
+    from landfall.plans import streams
+    from landfall.schemas import READING
+    assert streams.LANDED_SCHEMA.fieldNames()[-1] == "dt"
+    assert READING.fieldNames() == ["device_id", "temperature", "humidity", "timestamp", "location"]
