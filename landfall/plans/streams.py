@@ -29,6 +29,8 @@ SINKS = {"json": "iot_data", "parquet": "iot_data_parquet"}
 LANDED_SCHEMA = T.StructType(READING.fields + [T.StructField("dt", T.StringType())])
 ROUTED_SCHEMA = ("partition int, offset bigint, arrival timestamp, device_id int, temperature double, "
                  "humidity double, timestamp string, lat double, lon double")
+LATEST_SCHEMA = ("device_id int, last_seen timestamp, partition int, offset bigint, temperature double, "
+                 "humidity double, timestamp string, lat double, lon double")
 HOURLY_SCHEMA = "device_id int, window_start timestamp, window_end timestamp, readings bigint, avg_temperature double"
 QUALITY_SCHEMA = ("day date, messages bigint, empty_payloads bigint, undecodable bigint, partial bigint, "
                   "complete bigint")
@@ -154,7 +156,10 @@ def stream_device_latest_upsert(spark: SparkSession, data_dir: str, root: str |
     """Keep the device current-state table from the stream; return the table afterwards."""
     root = (root or work_dir(spark, "stream_device_latest_upsert")).rstrip("/")
     _run_until_idle(start_latest_upsert(spark, topic_stream_source(data_dir), root))
-    return VersionedTable(spark, f"{root}/device_state").read().select(*LATEST_COLUMNS)
+    state = VersionedTable(spark, f"{root}/device_state").read()
+    if state is None:  # no batch carried a reading yet
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    return state.select(*LATEST_COLUMNS)
 
 
 def start_late_routing(spark: SparkSession, source: TopicSource, root: str) -> list[StreamingQuery]:
