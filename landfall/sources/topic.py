@@ -136,18 +136,20 @@ def read_topic(spark: SparkSession, source: TopicSource,
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource, starting: str = LATEST,
-                      fail_on_data_loss: bool = False, max_per_trigger: int | None = None) -> DataFrame:
+                      fail_on_data_loss: bool = False, max_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
     """Follow a topic as a stream.
 
     Over Kafka ``starting`` applies only when the query has no checkpoint
     yet, and offsets that expired before being read are skipped when
-    ``fail_on_data_loss`` is false.  On files, every file that arrives in the
+    ``fail_on_data_loss`` is false.  ``min_partitions`` (off by default, so
+    a quiet topic does not write many tiny files per batch) splits a large
+    backlog over more tasks.  On files, every file that arrives in the
     folder is a delivery; ``max_per_trigger`` caps files per micro-batch.
     """
     source.validate()
     if source.is_kafka:
-        opts = kafka_stream_options(source, starting, fail_on_data_loss, max_per_trigger,
-                                    spark.sparkContext.defaultParallelism)
+        opts = kafka_stream_options(source, starting, fail_on_data_loss, max_per_trigger, min_partitions)
         return spark.readStream.format("kafka").options(**opts).load()
     reader = _file_reader(spark, source, stream=True)
     if max_per_trigger:
