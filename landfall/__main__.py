@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--root", required=True)
         if name == "backfill-topic":
             s.add_argument("--day", required=True)
-            s.add_argument("--shards", type=int)
+            s.add_argument("--shards", help="number of JSON array files, or 'auto' (one per input split)")
         else:
             s.add_argument("--format", choices=["json", "parquet"], default="json")
             s.add_argument("--trigger", help="e.g. '30 seconds' or 'availableNow'")
@@ -96,7 +96,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command in ("backfill-topic", "land-stream"):
         source = TopicSource(args.topic, servers=args.servers, path=args.path)
         if args.command == "backfill-topic":
-            print(landing.backfill_topic(spark, source, args.root, args.day, args.shards))
+            shards = int(args.shards) if args.shards and args.shards.isdigit() else args.shards
+            print(landing.backfill_topic(spark, source, args.root, args.day, shards))
         else:
             q = landing.land_topic_stream(spark, source, args.root, args.format, args.trigger)
             run_stream(q, timeout=args.timeout)

@@ -437,12 +437,12 @@ def _array_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def backfill_topic(spark: SparkSession, source: TopicSource, root: str, day: str,
-                   shards: int | None = None) -> str:
+                   shards: int | str | None = None) -> str:
     """Decode every retained message of ``source`` and land the readings as JSON arrays.
 
     ``shards=None`` writes the single document ``root/iot_data/<day>.json``,
-    replacing it; a shard count spreads the readings over that many arrays
-    in ``root/iot_data/<day>/``.  Each run covers the whole topic, so days
+    replacing it; a shard count (or ``"auto"``, one per input split) spreads
+    the readings over that many arrays in ``root/iot_data/<day>/``.  Each run covers the whole topic, so days
     are cumulative.  Returns the written path.
     """
     d = decode(read_topic(spark, source)).select(

@@ -101,20 +101,24 @@ def _shard_writer(target: str, single: bool, s3: dict[str, str]):
 
 
 def write_json_array(df: DataFrame, root: str, dataset: str, day: str,
-                     shards: int | None = None, order_by: tuple[str, ...] = ()) -> list[str]:
+                     shards: int | str | None = None, order_by: tuple[str, ...] = ()) -> list[str]:
     """Write ``df`` as JSON array documents; return the written paths.
 
     ``shards=None`` writes the single object ``root/dataset/day.json``.  With
     ``shards=S`` rows are spread over up to ``S`` files under
-    ``root/dataset/day/``, each a valid array; ``S`` is chosen so that one
-    shard fits comfortably in a task's output stream.  ``order_by`` columns
+    ``root/dataset/day/``, each a valid array.  ``shards="auto"`` takes one
+    shard per input split (about ``spark.sql.files.maxPartitionBytes`` of
+    input each), so shard files stay the same size however large the topic
+    grows.  ``order_by`` columns
     fix the order of rows inside a shard and are not written.  An input with
     no rows yields one file holding an empty array.
     """
     spark = df.sparkSession
     check_day(day)
     single = shards is None
-    n = 1 if single else int(shards)
+    if shards == "auto":
+        shards = df.rdd.getNumPartitions()
+    n = 1 if single else max(1, int(shards))
     base = f"{root.rstrip('/')}/{dataset}"
     target = f"{base}/{day}.json" if single else f"{base}/{day}"
     order = list(order_by)

@@ -122,3 +122,15 @@ def test_one_shard_equals_the_single_document(spark, sf01, scratch):
     assert len(files) == 1
     with open(single, "rb") as a, open(os.path.join(sharded, files[0]), "rb") as b:
         assert a.read() == b.read()
+
+
+def test_auto_shards_follow_input_splits(spark, sf01, scratch):
+    from landfall.plans import readings as R
+    folder = R.backfill_topic(spark, R.topic_table(sf01), scratch, "20260303", shards="auto")
+    files = [f for f in os.listdir(folder) if not f.startswith(("_", "."))]
+    assert 1 <= len(files) <= spark.sparkContext.defaultParallelism
+    total = 0
+    for f in files:
+        with open(os.path.join(folder, f), encoding="utf-8") as fh:
+            total += len(json.loads(fh.read().replace("NaN", "null")))
+    assert total == spark.read.parquet(f"{sf01}/iot_messages.parquet").count()
