@@ -175,3 +175,16 @@ def test_uncommitted_files_do_not_show(spark, sf01, py_sf, scratch):
     with open(stray, "w", encoding="utf-8") as fh:
         fh.write('{"device_id": 123456, "temperature": 1.0}\n')
     assert S.read_landed(spark, root, "json").count() == len(py_sf)
+
+
+def test_two_sinks_run_independently(spark, sf01, py_sf, scratch):
+    source = S.topic_stream_source(sf01)
+    json_q = S.land_topic_stream(spark, source, scratch, "json")
+    parquet_q = S.land_topic_stream(spark, source, scratch, "parquet")
+    json_q.stop()
+    parquet_q.processAllAvailable()
+    parquet_q.stop()
+    want = [{f: r[f] for f in FIELDS} for r in py_sf]
+    assert_same(S.read_landed(spark, scratch, "parquet"), want)
+    # The stopped sink holds whole committed batches only: nothing, or everything.
+    assert S.read_landed(spark, scratch, "json").count() in (0, len(want))
