@@ -184,6 +184,35 @@ def dedup_repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return firsts.unionByName(nulls).select("partition", "offset", text_of("value").alias("value_text"))
 
 
+def topic_partition_balance_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC arrival day and topic partition: messages and their share of the day, to watch balance."""
+    m = messages(spark, data_dir, decoding=False)
+    per = m.groupBy(utc_day("timestamp").alias("day"), "topic", "partition").agg(F.count("*").alias("messages"))
+    totals = per.groupBy("day").agg(F.sum("messages").alias("_day_total"))
+    # One row per day on the right: a small table, broadcast when adaptive execution finds it small.
+    return (per.join(totals, "day")
+            .select("day", "topic", "partition", "messages",
+                    (F.col("messages") / F.col("_day_total")).alias("share")))
+
+
+def retry_rate_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC arrival day: messages, producer retries (repeats of an earlier message's bytes in the
+    same partition, as in :func:`dedup_repeated_messages`) and their share.
+
+    The first offset of every (partition, value) comes from a partially
+    aggregated group-by; the join back is on those keys, where adaptive
+    execution splits a value repeated very often.
+    """
+    m = messages(spark, data_dir, decoding=False)
+    firsts = (m.where(F.col("value").isNotNull()).groupBy("topic", "partition", "value")
+              .agg(F.min("offset").alias("_first")))
+    tagged = m.join(firsts, ["topic", "partition", "value"], "left")
+    retry = F.coalesce(F.col("offset") > F.col("_first"), F.lit(False))
+    return (tagged.groupBy(utc_day("timestamp").alias("day"))
+            .agg(F.count("*").alias("messages"), F.count_if(retry).alias("retries"))
+            .withColumn("retry_share", F.col("retries") / F.col("messages")))
+
+
 def backfill_offset_window(spark: SparkSession, data_dir: str, ranges: dict | None = None) -> DataFrame:
     """Decode exactly the messages with ``start <= offset < end`` in the named partitions."""
     return decode(messages(spark, data_dir, ranges or {})).select(
@@ -485,6 +514,23 @@ def publish_readings_to_topic(spark: SparkSession, data_dir: str, servers: str |
 # ---------------------------------------------------------------- results as SQL (DuckDB)
 # Results over the ``iot_messages`` table that need no JSON decoding.
 
+PARTITION_BALANCE_SQL = """
+SELECT day, topic, "partition", messages, messages / sum(messages) OVER (PARTITION BY day) AS share
+FROM (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, topic, "partition", count(*) AS messages
+      FROM iot_messages GROUP BY ALL)
+"""
+
+RETRY_RATE_SQL = """
+WITH firsts AS (SELECT topic, "partition", value, min("offset") AS first_offset
+                FROM iot_messages WHERE value IS NOT NULL GROUP BY ALL)
+SELECT CAST(timezone('UTC', m."timestamp") AS DATE) AS day, count(*) AS messages,
+       count(*) FILTER (WHERE m."offset" > f.first_offset) AS retries,
+       count(*) FILTER (WHERE m."offset" > f.first_offset) / count(*) AS retry_share
+FROM iot_messages m LEFT JOIN firsts f
+  ON m.topic = f.topic AND m."partition" = f."partition" AND m.value = f.value
+GROUP BY 1
+"""
+
 PARTITION_OFFSET_AUDIT_SQL = """
 SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset,
        max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(*) AS missing_offsets,

@@ -33,6 +33,8 @@ CASES = [
     (collections.products_repeated_skus, collections.REPEATED_SKUS_SQL),
     (collections.product_price_by_category, collections.PRICE_BY_CATEGORY_SQL),
     (readings.topic_partition_offset_audit, readings.PARTITION_OFFSET_AUDIT_SQL),
+    (readings.topic_partition_balance_per_day, readings.PARTITION_BALANCE_SQL),
+    (readings.retry_rate_per_day, readings.RETRY_RATE_SQL),
     (sales.sales_typed_quarantine, sales.VALID_SALES_SQL),
     (sales.sales_total_mismatch, sales.TOTAL_MISMATCH_SQL),
     (sales.sales_daily_region_totals, sales.DAILY_REGION_TOTALS_SQL),
