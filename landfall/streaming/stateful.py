@@ -58,7 +58,7 @@ def _retry_filter(horizon_ms: int):
 
 
 def drop_retries(messages: DataFrame, horizon: str = "10 minutes", horizon_ms: int = 600_000,
-                 buckets: int = 256) -> DataFrame:
+                 buckets: int = 64) -> DataFrame:
     """Drop producer retries from a message stream.
 
     A message is dropped when an earlier-offset message of the same topic
