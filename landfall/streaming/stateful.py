@@ -15,7 +15,7 @@ _RETRY_OUT = "topic string, partition int, offset bigint, timestamp timestamp, v
 _RETRY_STATE = "values array<binary>, times array<bigint>"
 
 
-def _retry_filter(horizon_ms: int):
+def _retry_filter(horizon_ms: int, slack_ms: int):
     """Group function: drop rows repeating a lower-offset value within the horizon.
 
     Rows of one topic partition arrive in offset order (batch after batch,
@@ -23,11 +23,10 @@ def _retry_filter(horizon_ms: int):
     and a row repeats one exactly when some remembered time of the same value
     lies within the horizon.  Each value keeps its distinct times sorted, so
     the check is a binary search even when one value repeats very often.
+    Times older than the group's newest time by more than the horizon plus
+    ``slack_ms`` (room for out-of-order times) are forgotten.
     """
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         seen: dict[bytes, list[int]] = {}
         if state.exists:
             values, times = state.get
@@ -44,38 +43,39 @@ def _retry_filter(horizon_ms: int):
             j = bisect.bisect_left(ts, ms)
             if j == len(ts) or ts[j] != ms:
                 ts.insert(j, ms)
-        # Keep only times a future message could still be within reach of.
         newest = max(ts[-1] for ts in seen.values() if ts)
-        watermark = state.getCurrentWatermarkMs()
-        floor = max(watermark, newest) - horizon_ms
+        floor = newest - horizon_ms - slack_ms
         kept = [(v, t) for v, ts in seen.items() for t in ts[bisect.bisect_left(ts, floor):]]
         state.update(([v for v, _ in kept], [t for _, t in kept]))
-        state.setTimeoutTimestamp(max(newest + horizon_ms, watermark + 1))
         out = new[keep]
         if len(out):
             yield out[["topic", "partition", "offset", "timestamp", "value", "_ms"]]
     return fn
 
 
-def drop_retries(messages: DataFrame, horizon: str = "10 minutes", horizon_ms: int = 600_000,
+def drop_retries(messages: DataFrame, horizon_ms: int = 600_000, slack_ms: int | None = None,
                  buckets: int = 64) -> DataFrame:
     """Drop producer retries from a message stream.
 
     A message is dropped when an earlier-offset message of the same topic
-    partition has byte-identical, non-null value and a timestamp at most the
-    horizon away.  Values are hashed into ``buckets`` per partition; each
-    bucket's state holds only the (value, time) entries still within the
-    horizon and expires with the event-time watermark.  Null values pass
+    partition has byte-identical, non-null value and a timestamp at most
+    ``horizon_ms`` away.  Values are hashed into ``buckets`` per partition;
+    each bucket's state holds only the (value, time) entries that a later
+    message of its partition could still repeat, pruned whenever the bucket
+    receives data, so state is bounded by partitions x buckets x one horizon
+    of entries.  No message is ever discarded for being late: the state
+    follows each group's own event times rather than a global watermark, so
+    a partition that lags the others loses nothing.  Null values pass
     through untouched.
     """
-    m = (messages.select("topic", "partition", "offset", "timestamp", "value",
-                         F.unix_millis("timestamp").alias("_ms"))
-         .withWatermark("timestamp", horizon))
+    slack = horizon_ms if slack_ms is None else slack_ms
+    m = messages.select("topic", "partition", "offset", "timestamp", "value",
+                        F.unix_millis("timestamp").alias("_ms"))
     stateful = (m.where(F.col("value").isNotNull())
                 .withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(buckets)))
                 .groupBy("topic", "partition", "_b")
-                .applyInPandasWithState(_retry_filter(horizon_ms), _RETRY_OUT, _RETRY_STATE, "append",
-                                        GroupStateTimeout.EventTimeTimeout))
+                .applyInPandasWithState(_retry_filter(horizon_ms, slack), _RETRY_OUT, _RETRY_STATE,
+                                        "append", GroupStateTimeout.NoTimeout))
     return stateful.unionByName(m.where(F.col("value").isNull())).drop("_ms")
 
 

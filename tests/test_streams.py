@@ -188,3 +188,32 @@ def test_two_sinks_run_independently(spark, sf01, py_sf, scratch):
     assert_same(S.read_landed(spark, scratch, "parquet"), want)
     # The stopped sink holds whole committed batches only: nothing, or everything.
     assert S.read_landed(spark, scratch, "json").count() in (0, len(want))
+
+
+def test_stream_dedup_keeps_a_lagging_partition(spark, scratch):
+    # Made-up messages: partition 1 runs an hour behind partition 0 and is delivered after it.
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    ahead = [(None, f"m{i % 5}".encode(), "iot_data", 0, i, base + dt.timedelta(minutes=60 + i), 0)
+             for i in range(40)]
+    behind = [(None, f"m{i % 5}".encode(), "iot_data", 1, i, base + dt.timedelta(minutes=i * 3), 0)
+              for i in range(40)]
+    schema = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+              "timestampType int")
+    folder = f"{scratch}/topic"
+    from landfall.sources.topic import read_topic_stream
+    from landfall.streaming.sinks import stream_to_files
+    from landfall.streaming.stateful import drop_retries
+    spark.createDataFrame(ahead, schema).write.parquet(folder)
+    source = TopicSource("iot_data", path=folder)
+    q = stream_to_files(drop_retries(read_topic_stream(spark, source)), "parquet", f"{scratch}/m", f"{scratch}/c")
+    q.processAllAvailable()
+    spark.createDataFrame(behind, schema).write.mode("append").parquet(folder)
+    q.processAllAvailable()
+    q.stop()
+    rows = ahead + behind
+    horizon = dt.timedelta(minutes=10)
+    want = [{"partition": r[3], "offset": r[4]} for r in rows
+            if not any(o[3] == r[3] and o[1] == r[1] and o[4] < r[4] and abs(o[5] - r[5]) <= horizon
+                       for o in rows)]
+    assert {w["partition"] for w in want} == {0, 1}
+    assert_same(spark.read.parquet(f"{scratch}/m").select("partition", "offset"), want)
