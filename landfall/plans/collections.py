@@ -9,7 +9,7 @@ parallel even when one file is asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from landfall.functions.encode import json_write_options
 from landfall.functions.text import trim_lower, trim_ws
@@ -155,6 +155,27 @@ def installation_status_by_country(spark: SparkSession, data_dir: str) -> DataFr
     return i.groupBy("country").agg(F.count("*").alias("installations"), *counts, unknown)
 
 
+def installation_capacity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installations and capacity added per UTC calendar month, country and type, with running totals.
+
+    Country and type are trimmed and lower-cased (null a group of its own);
+    documents without an installation time are left out.  The running
+    totals run over months within each (country, type), a table of one row
+    per month.
+    """
+    from landfall.functions.days import utc_day
+    i = installations(spark, data_dir).where(F.col("installed_at").isNotNull()).select(
+        F.trunc(utc_day("installed_at"), "month").alias("month"),
+        trim_lower(F.col("location.country"), empty_as_null=False).alias("country"),
+        trim_lower("type", empty_as_null=False).alias("type"), "capacity_kw")
+    per_month = (i.groupBy("month", "country", "type")
+                 .agg(F.count("*").alias("installations"),
+                      F.coalesce(F.sum("capacity_kw"), F.lit(0)).cast("long").alias("capacity_kw")))
+    w = Window.partitionBy("country", "type").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (per_month.withColumn("cumulative_installations", F.sum("installations").over(w))
+            .withColumn("cumulative_capacity_kw", F.sum("capacity_kw").over(w)))
+
+
 def repeated_installation_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installation documents whose content (all but ``_id``) repeats another's.
 
@@ -274,6 +295,17 @@ FROM (SELECT NULLIF(lower({_TRIM.format('location.country')}), '') AS country,
 GROUP BY country
 """
 
+CAPACITY_BY_MONTH_SQL = f"""
+SELECT month, country, type, installations, capacity_kw,
+       CAST(sum(installations) OVER w AS BIGINT) AS cumulative_installations,
+       CAST(sum(capacity_kw) OVER w AS BIGINT) AS cumulative_capacity_kw
+FROM (SELECT CAST(date_trunc('month', timezone('UTC', installed_at)) AS DATE) AS month,
+             lower({_TRIM.format('location.country')}) AS country, lower({_TRIM.format('type')}) AS type,
+             count(*) AS installations, CAST(coalesce(sum(capacity_kw), 0) AS BIGINT) AS capacity_kw
+      FROM installations WHERE installed_at IS NOT NULL GROUP BY 1, 2, 3)
+WINDOW w AS (PARTITION BY country, type ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 REPEATED_INSTALLATIONS_SQL = """
 WITH groups AS (
   SELECT name, type, location, status, installed_at, capacity_kw, min(_id) AS group_id

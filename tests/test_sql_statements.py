@@ -19,6 +19,7 @@ CASES = [
     (brokers.broker_country_spellings, brokers.COUNTRY_SPELLINGS_SQL),
     (collections.merged_collection_fill_rates, collections.FILL_RATES_SQL),
     (collections.installation_status_by_country, collections.STATUS_BY_COUNTRY_SQL),
+    (collections.installation_capacity_by_month, collections.CAPACITY_BY_MONTH_SQL),
     (sales.sales_quarantine_reasons, sales.QUARANTINE_REASONS_SQL),
     (collections.tag_collection_source, collections.TAGGED_PRODUCTS_SQL),
     (collections.union_collections_by_name, collections.MERGED_COLLECTIONS_SQL),
