@@ -36,3 +36,22 @@ def dense_rank_desc(df: DataFrame, group: str, value: str, partitions: int | Non
                      (F.col("_offset") + F.col("_local")).cast("int").alias(rank)))
     out = df.join(ranks, df[group].eqNullSafe(ranks["_g"]) & (df[value] == ranks["_v"]), "left")
     return out.drop("_g", "_v")
+
+
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int, key: str, buckets: int = 64,
+                    rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each ``group`` by ``order`` (a total order), ranked 1 to ``k``.
+
+    Rows are first cut to the top ``k`` within ``buckets`` hash buckets of
+    ``key`` per group, in parallel; every row of a group's true top ``k`` is
+    in its bucket's top ``k``, so ranking the at most ``buckets * k``
+    survivors per group gives the exact answer without sorting a whole
+    group in one task.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    local = Window.partitionBy(group, "_bucket").orderBy(*order)
+    survivors = (df.withColumn("_bucket", bucket)
+                 .withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+                 .drop("_bucket", "_r"))
+    final = Window.partitionBy(group).orderBy(*order)
+    return survivors.withColumn(rank, F.row_number().over(final)).where(F.col(rank) <= k)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from landfall.functions.days import parse_day, utc_day, utc_day_text
 from landfall.functions.decode import decode_readings, flatten_location, text_of
 from landfall.operators.quality import first_failure
+from landfall.operators.ranking import top_k_per_group
 from landfall.operators.sampling import stratified_sample
 from landfall.operators.sequences import silence_gaps, sessions, sliding_sums
 from landfall.schemas import FLAT_READING_COLUMNS, READING
@@ -369,11 +370,14 @@ def per_day_device_counts(r: DataFrame) -> DataFrame:
 
 
 def top_devices_per_day(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Per UTC arrival day, the ``n`` devices with most readings (ties by smaller id)."""
-    counts = per_day_device_counts(readings(spark, data_dir))
-    w = Window.partitionBy("day").orderBy(F.desc("readings"), "device_id")
-    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-            .select("day", "rank", "device_id", "readings"))
+    """Per UTC arrival day, the ``n`` devices with most readings (ties by smaller id).
+
+    A two-stage top-k (:func:`landfall.operators.ranking.top_k_per_group`)
+    keeps a day with very many devices from being ranked in one task.
+    """
+    counts = per_day_device_counts(readings(spark, data_dir)).where(F.col("device_id").isNotNull())
+    top = top_k_per_group(counts, "day", [F.desc("readings"), F.asc("device_id")], n, key="device_id")
+    return top.select("day", "rank", "device_id", "readings")
 
 
 def hot_device_share_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

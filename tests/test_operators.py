@@ -208,3 +208,16 @@ def test_merge_keeps_columns_of_an_empty_collection(spark, sf01, scratch):
     back = spark.read.schema(df.schema).json(path)
     assert back.count() == spark.read.parquet(f"{sf01}/installations.parquet").count()
     assert {r["source"] for r in back.select("source").distinct().collect()} == {"installations"}
+
+
+def test_top_k_matches_a_full_ranking(spark):
+    from pyspark.sql import Window
+
+    from landfall.operators.ranking import top_k_per_group
+    # One large group with many ties, small groups, and a group smaller than k.
+    rows = [("big", i, i % 13) for i in range(400)] + [("small", i, 5) for i in range(4)] + [("one", 1, 1)]
+    df = spark.createDataFrame(rows, "g string, id int, n int")
+    order = [F.desc("n"), F.asc("id")]
+    got = top_k_per_group(df, "g", order, 10, key="id", buckets=7)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).where("rank <= 10")
+    assert_same(got, [r.asDict() for r in want.collect()])
