@@ -38,11 +38,11 @@ def _branch(levels: list[str]) -> Column:
     return F.to_json(F.struct(*levels)) if levels else F.lit("{}")
 
 
-def share_budgets(leaves: DataFrame, levels: list[str], weight: dict[str, Column], total: float,
+def share_budgets(leaves: DataFrame, levels: list[str], weight: dict[str, str], total: float,
                   epochs: int) -> DataFrame:
     """``branch`` and ``budget`` of every leaf, from ``leaves`` with one or more rows of ``tokens`` each.
 
-    A level's weight is an expression over the levels down to it and the branch's ``tokens``;
+    A level's weight is an SQL expression over the levels down to it and the branch's ``tokens``;
     without one, siblings weigh the same.  Nodes whose weight isn't positive get nothing.
     """
     budgets = leaves.agg((F.sum("tokens") * total).alias("budget")).select(F.lit("{}").alias("parent"), "budget")
@@ -51,7 +51,7 @@ def share_budgets(leaves: DataFrame, levels: list[str], weight: dict[str, Column
         nodes = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens")).select(
             _branch(path[:-1]).alias("parent"), _branch(path).alias("branch"),
             (F.col("tokens") * epochs).cast("double").alias("most"),
-            weight.get(path[-1], F.lit(1.0)).cast("double").alias("weight")).where("weight > 0")
+            F.expr(weight.get(path[-1], "1")).cast("double").alias("weight")).where("weight > 0")
         siblings = Window.partitionBy("parent")
         # In the order in which a growing budget exhausts them.
         earlier = siblings.orderBy(F.col("most") / F.col("weight"), "branch").rowsBetween(
@@ -69,7 +69,7 @@ def share_budgets(leaves: DataFrame, levels: list[str], weight: dict[str, Column
     return budgets.withColumnRenamed("parent", "branch")
 
 
-def mix(docs: DataFrame, levels: list[str], weight: dict[str, Column] | None = None, total: float = 1.0,
+def mix(docs: DataFrame, levels: list[str], weight: dict[str, str] | None = None, total: float = 1.0,
         epochs: int = 4, seed: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents of a mixture, once for every epoch that takes them.
 
@@ -104,4 +104,4 @@ def by_domain(docs: DataFrame) -> DataFrame:
 
 #: Tables are a tenth of a mixture; languages weigh as the root of their size; sources weigh the same.
 LEVELS = ["domain", "lang", "source"]
-WEIGHTS = {"domain": F.expr("CASE domain WHEN 'table' THEN 0.1 ELSE 0.9 END"), "lang": F.expr("sqrt(tokens)")}
+WEIGHTS = {"domain": "CASE domain WHEN 'table' THEN 0.1 ELSE 0.9 END", "lang": "sqrt(tokens)"}
