@@ -22,6 +22,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -35,6 +36,8 @@ ROUNDS = 2
 #: Letters of a long run that are scored together, so that products stay above the smallest double.
 STRETCH = 12
 WORD = re.compile(r"[^\W\d_]{1,%d}" % STRETCH)
+#: Texts whose new words are scored in one go.
+TOGETHER = 500
 #: Count that every piece has in every language beforehand.
 PRIOR = 0.01
 
@@ -56,7 +59,8 @@ class Pieces:
         found = np.fromiter(self.matches.iter("\0".join(texts)), dtype=[("end", "i8"), ("piece", "i8")])
         after = found["end"] + 1
         offset = after - starts[np.searchsorted(starts, found["end"], "right") - 1]
-        order = np.lexsort((after, offset))
+        # Matches come by growing end, so a stable sort leaves them in order within each offset.
+        order = np.argsort(offset.astype(np.uint8), kind="stable")
         after, piece = after[order], found["piece"][order]
         steps = np.flatnonzero(np.diff(offset[order], prepend=-1, append=-1))
         return Lattice(starts, starts + sizes, after - self.lengths[piece], after, piece, steps)
@@ -175,16 +179,20 @@ class TextScores:
         self.rows.update(zip(chunks, range(len(self.scores), len(self.scores) + len(chunks))))
         self.scores = np.concatenate([self.scores, scores])
 
-    def of(self, text: str | None) -> np.ndarray:
-        chunks = (text or "").split()
-        new = [c for c in dict.fromkeys(chunks) if c not in self.rows]
+    def of(self, texts: list[str | None]) -> np.ndarray:
+        """A row for each text: its log-probability in every language, then its number of words."""
+        # The empty chunk keeps a row for texts without any.
+        chunks = [["", *(text or "").split()] for text in texts]
+        used = set().union(*chunks)
+        new = used - self.rows.keys()
         if new:
-            if len(self.rows) > 2 * REMEMBERED:
+            if len(self.rows) > 4 * REMEMBERED:
                 self.forget()
-                new = list(dict.fromkeys(chunks))
-            self.learn(new)
-        rows = np.fromiter(map(self.rows.__getitem__, chunks), np.int64, len(chunks))
-        return self.scores[rows].sum(axis=0)
+                new = used - self.rows.keys()
+            self.learn(list(new))
+        sizes = np.array([len(c) for c in chunks])
+        rows = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(chunks)), np.int64, sizes.sum())
+        return np.add.reduceat(self.scores[rows], np.cumsum(sizes) - sizes)
 
 
 def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -196,12 +204,8 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> Da
         languages, scores = shared.value.languages, TextScores(shared.value)
         for texts in batches:
             found = []
-            # Words that are new in this part of the batch are scored together.
-            for at in range(0, len(texts), 200):
-                part = texts.iloc[at:at + 200]
-                scores.of(" ".join(t for t in part if t))
-                for t in part:
-                    *logs, words = scores.of(t)
+            for at in range(0, len(texts), TOGETHER):
+                for *logs, words in scores.of(texts.iloc[at:at + TOGETHER].tolist()):
                     if not words or not languages:
                         found.append((UNKNOWN, 0.0))
                         continue

@@ -14,7 +14,7 @@ from landfall.session import shared_root
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Results that a worker remembers in each generation, to bound its memory.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
