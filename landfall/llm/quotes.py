@@ -68,17 +68,18 @@ def link_quotes(messages: DataFrame) -> DataFrame:
         F.max(F.struct(-F.col("level"), "size", "author"))["author"].alias("parent"))
     levels = lines.groupBy("conv_id", "turn").agg(F.max("level").alias("quoted_levels"))
 
-    # Each message points to an ancestor, ``depth`` steps up, until it is the first of the thread.
-    up = stored(parents.select("conv_id", "turn", "parent", F.col("parent").alias("thread"), F.lit(1).alias("depth")))
-    while True:
-        higher = up.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("above"), F.col("depth").alias("more"))
-        up = stored(up.join(higher, ["conv_id", "thread"], "left").select(
-            "conv_id", "turn", "parent", F.coalesce("above", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("above").isNotNull().alias("moved")))
-        if up.where("moved").isEmpty():
-            break
-        up = up.drop("moved")
-    return (messages.join(up, ["conv_id", "turn"], "left").join(levels, ["conv_id", "turn"], "left").select(
+    # Each reply points to an ancestor, ``depth`` steps up.  It takes over where that one points, until
+    # that one answers nothing; then it is finished and takes no further step.
+    unfinished = stored(parents.select("conv_id", "turn", "parent", F.col("parent").alias("thread"), F.lit(1).alias("depth")))
+    finished = unfinished.limit(0)
+    while not unfinished.isEmpty():
+        higher = finished.unionByName(unfinished).select(
+            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("above"), F.col("depth").alias("more"))
+        stepped = stored(unfinished.join(higher, ["conv_id", "thread"], "left"))
+        finished = finished.unionByName(stepped.where("above IS NULL").drop("above", "more"))
+        unfinished = stepped.where("above IS NOT NULL").select(
+            "conv_id", "turn", "parent", F.col("above").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"))
+    return (messages.join(finished, ["conv_id", "turn"], "left").join(levels, ["conv_id", "turn"], "left").select(
         "conv_id", "turn", "role", own_text(F.col("text")).alias("text"), F.col("parent").alias("parent_turn"),
         F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"),
         F.coalesce("quoted_levels", F.lit(0)).alias("quoted_levels")))
