@@ -50,11 +50,14 @@ def parse_json(df: DataFrame, schema: T.StructType = READING, column: str = "val
     # and later filters on decoded fields cannot be pushed below the
     # generator, so parsing is never pulled back into (possibly fewer) scan
     # tasks or duplicated inside a filter.
-    parsed = F.from_json(column, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": flag})
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": flag, "allowSingleQuotes": "false"}
+    parsed = F.from_json(column, full, options)
     raw = df.select(*keep, F.col(column).alias("_text"), F.explode(F.array(parsed)).alias("_raw"))
     r = F.col("_raw")
     # The second check runs only for flagged rows (the condition short-circuits).
-    broken = r[flag].isNotNull() & F.json_object_keys("_text").isNull()
+    # Without fields to fill, only a syntax error flags a payload.
+    syntax = F.from_json("_text", T.StructType([full[flag]]), options)
+    broken = r[flag].isNotNull() & (syntax.isNull() | syntax[flag].isNotNull())
     fields = [F.when(~broken, r[f.name]).alias(f.name) for f in schema.fields]
     if corrupt_column:
         fields.append(r[flag].alias(flag))

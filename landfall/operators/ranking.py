@@ -5,13 +5,16 @@ group in a single task.  Here the distinct ``(g, v)`` pairs are range
 partitioned on ``(g, v)`` across many tasks, so a large group is spread over
 several ordered partitions.  Each partition ranks its own values; a small
 table of per-(partition, group) counts gives every partition its offset
-within the group, and the rank is offset plus local rank.
+within the group, and the rank is offset plus local rank.  The partitioned
+values are stored first, so that both uses see the same partitions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from landfall.session import shared_root
+
 
 def dense_rank_desc(df: DataFrame, group: str, value: str, partitions: int | None = None,
                     rank: str = "rank") -> DataFrame:
@@ -19,10 +22,11 @@ def dense_rank_desc(df: DataFrame, group: str, value: str, partitions: int | Non
 
     Rows whose ``value`` is null get no rank (null).
     """
+    shared_root(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     values = df.select(group, value).where(F.col(value).isNotNull()).distinct()
     ranged = (values.repartitionByRange(n, F.col(group).asc_nulls_first(), F.col(value).desc())
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(F.col(value).desc())))
     counts = local.groupBy("_pid", group).agg(F.count("*").alias("_c"))

@@ -81,7 +81,7 @@ def encode_rows_json(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- validation
 
 # Exactly one '@', something before it, and a domain holding a dot with text on both sides.
-EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def broker_checks(df: DataFrame) -> DataFrame:

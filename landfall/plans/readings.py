@@ -41,8 +41,9 @@ def topic_table(data_dir: str) -> TopicSource:
 
 def messages(spark: SparkSession, data_dir: str, ranges: dict | None = None,
              decoding: bool = True) -> DataFrame:
-    """The topic's messages.  Jobs that decode payloads spread a narrow scan over all cores first."""
-    return read_topic(spark, topic_table(data_dir), ranges, min_partitions=None if decoding else 1)
+    """The topic's messages.  The archive is one file, so they are dealt over all cores before decoding."""
+    return read_topic(spark, topic_table(data_dir), ranges,
+                      min_partitions=spark.sparkContext.defaultParallelism if decoding else None)
 
 
 def decode(msgs: DataFrame, corrupt_column: str | None = None, keep_value: bool = False) -> DataFrame:
@@ -470,7 +471,7 @@ def _array_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def backfill_topic(spark: SparkSession, source: TopicSource, root: str, day: str,
-                   shards: int | str | None = None) -> str:
+                   shards: int | str | None = None, min_partitions: int | None = None) -> str:
     """Decode every retained message of ``source`` and land the readings as JSON arrays.
 
     ``shards=None`` writes the single document ``root/iot_data/<day>.json``,
@@ -478,7 +479,7 @@ def backfill_topic(spark: SparkSession, source: TopicSource, root: str, day: str
     the readings over that many arrays in ``root/iot_data/<day>/``.  Each run covers the whole topic, so days
     are cumulative.  Returns the written path.
     """
-    d = decode(read_topic(spark, source)).select(
+    d = decode(read_topic(spark, source, min_partitions=min_partitions)).select(
         "partition", "offset", *[c for c in READING.fieldNames() if c != "location"],
         F.when(F.col("lat").isNotNull() | F.col("lon").isNotNull(), F.struct("lat", "lon")).alias("location"))
     write_json_array(d, root, "iot_data", day, shards=shards, order_by=("partition", "offset"))
@@ -489,7 +490,7 @@ def backfill_topic_json_array(spark: SparkSession, data_dir: str, root: str | No
                               day: str = "20260330", shards: int | None = None) -> DataFrame:
     """Backfill the archived topic as one JSON array document; return its elements, location flattened."""
     root = root or work_dir(spark, "backfill_topic_json_array")
-    path = backfill_topic(spark, topic_table(data_dir), root, day, shards)
+    path = backfill_topic(spark, topic_table(data_dir), root, day, shards, spark.sparkContext.defaultParallelism)
     return _array_rows(spark, path).select(*FLAT_READING_COLUMNS)
 
 

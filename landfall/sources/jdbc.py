@@ -41,8 +41,10 @@ class TableSource:
         return self
 
     def jdbc_options(self) -> dict[str, str]:
-        opts = {"url": self.url, "dbtable": self.table, "user": self.user,
-                "password": self.password, **self.options}
+        # Database times without a zone stay so; rows are fetched in batches, as some drivers
+        # otherwise hold a whole range in memory.
+        opts = {"url": self.url, "dbtable": self.table, "user": self.user, "password": self.password,
+                "preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
         if self.driver:
             opts["driver"] = self.driver
         return opts

@@ -21,7 +21,10 @@ EARLIEST, LATEST = "earliest", "latest"
 
 @dataclass(frozen=True)
 class TopicSource:
-    """``servers``/``topic`` for Kafka, or ``path`` (+ ``glob``) for archived envelopes."""
+    """``servers``/``topic`` for Kafka, or ``path`` (+ ``glob``) for archived envelopes.
+
+    ``partitions`` lists the Kafka topic's partitions; only reads of offset ranges need it.
+    """
 
     topic: str
     servers: str | None = None
@@ -29,6 +32,7 @@ class TopicSource:
     glob: str | None = None
     format: str = "parquet"
     options: dict = field(default_factory=dict)
+    partitions: tuple[int, ...] = ()
 
     @property
     def is_kafka(self) -> bool:
@@ -60,19 +64,23 @@ def offset_window(ranges: dict[int, tuple]) -> Column | None:
     return reduce(lambda a, b: a | b, conds)
 
 
-def _kafka_offsets(topic: str, ranges: dict[int, tuple] | None, index: int, default: str) -> str:
+def _kafka_offsets(source: TopicSource, ranges: dict[int, tuple] | None, index: int, default: str) -> str:
+    """Offsets of every partition, as Spark demands; those without a range are read whole."""
     if not ranges:
         return default
+    if not set(ranges) <= set(source.partitions):
+        raise ValueError("offset ranges need all partitions of the topic listed in TopicSource.partitions")
     code = {EARLIEST: -2, LATEST: -1, None: -2 if index == 0 else -1}
-    return json.dumps({topic: {str(p): code.get(r[index], r[index]) for p, r in ranges.items()}})
+    side = lambda p: ranges.get(p, (None, None))[index]
+    return json.dumps({source.topic: {str(p): code.get(side(p), side(p)) for p in source.partitions}})
 
 
 def kafka_batch_options(source: TopicSource, ranges: dict[int, tuple] | None = None,
                         min_partitions: int | None = None) -> dict[str, str]:
     """Options of a bounded Kafka read: earliest to latest, or the given offset ranges."""
     opts = {"kafka.bootstrap.servers": source.servers, "subscribe": source.topic,
-            "startingOffsets": _kafka_offsets(source.topic, ranges, 0, EARLIEST),
-            "endingOffsets": _kafka_offsets(source.topic, ranges, 1, LATEST),
+            "startingOffsets": _kafka_offsets(source, ranges, 0, EARLIEST),
+            "endingOffsets": _kafka_offsets(source, ranges, 1, LATEST),
             "failOnDataLoss": "false"}
     if min_partitions:
         opts["minPartitions"] = str(min_partitions)
@@ -103,18 +111,6 @@ def _file_reader(spark: SparkSession, source: TopicSource, stream: bool):
     return reader.options(**source.options)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a narrow scan at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    A topic archive made of few large files with one row group each is read
-    by few tasks, leaving most cores idle during decoding.  Such a scan is
-    dealt round-robin over more partitions; a scan that is already wide (the
-    usual case on a large table) is left alone, so no shuffle is added there.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_topic(spark: SparkSession, source: TopicSource,
                ranges: dict[int, tuple] | None = None, min_partitions: int | None = None) -> DataFrame:
     """Read a bounded range of a topic: every retained message by default.
@@ -123,7 +119,8 @@ def read_topic(spark: SparkSession, source: TopicSource,
     :func:`offset_window`); over Kafka they become ``startingOffsets`` and
     ``endingOffsets``, on files a pushed-down filter.  Offsets past the
     retained ones simply yield nothing.  ``min_partitions`` sets the least
-    number of tasks that read (and so decode) the messages.
+    number of tasks that read a Kafka topic.  On files it deals the messages round-robin
+    over so many tasks before they are decoded, for an archive of few large row groups.
     """
     source.validate()
     if source.is_kafka:
@@ -132,7 +129,8 @@ def read_topic(spark: SparkSession, source: TopicSource,
     df = _file_reader(spark, source, stream=False).load(source.path)
     df = df.where(F.col("topic") == source.topic)
     window = offset_window(ranges or {})
-    return spread(df.where(window) if window is not None else df, min_partitions)
+    df = df.where(window) if window is not None else df
+    return df.repartition(min_partitions) if min_partitions else df
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource, starting: str = LATEST,

@@ -9,6 +9,8 @@ data, so :func:`check_pairing` refuses such a start.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,7 +36,10 @@ def check_pairing(spark, sink_path: str, checkpoint: str) -> None:
     sink_log = _visible(paths.list_names(spark, f"{sink_path}/_spark_metadata"))
     if recorded is not None and recorded.strip() != sink_path:
         raise CheckpointMismatch(f"checkpoint {checkpoint} belongs to {recorded.strip()}, not {sink_path}")
-    if sink_log and not progress:
+    # A stop between the sink's first commit and the checkpoint's leaves a batch that the restart repeats.
+    first_batch = (recorded is not None and sink_log == ["0"]
+                   and "0" in paths.list_names(spark, f"{checkpoint}/offsets"))
+    if sink_log and not progress and not first_batch:
         raise CheckpointMismatch(f"sink {sink_path} has committed batches but checkpoint {checkpoint} "
                                  "has none; a fresh checkpoint would skip them")
     if progress and not sink_log:
@@ -85,16 +90,17 @@ def stream_to_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: t
 
 
 def run_stream(*queries: StreamingQuery, timeout: float | None = None) -> None:
-    """Wait for the queries: until they stop or fail, or ``timeout`` seconds, then stop them.
+    """Wait until all queries end, one fails or ``timeout`` seconds have passed in all, then stop them.
 
     A failure in any query is raised after all are stopped.
     """
+    end = None if timeout is None else time.monotonic() + timeout
     try:
-        for q in queries:
-            if timeout is None:
-                q.awaitTermination()
-            else:
-                q.awaitTermination(timeout)
+        while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
+            left = 0.2 if end is None else min(0.2, end - time.monotonic())
+            if left <= 0:
+                break
+            time.sleep(left)
     finally:
         for q in queries:
             if q.isActive:

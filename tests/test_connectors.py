@@ -20,10 +20,12 @@ def test_kafka_batch_reads_everything_by_default():
 
 
 def test_kafka_batch_offset_ranges():
-    src = TopicSource("iot_data", servers="kafka:9092")
-    opts = kafka_batch_options(src, {0: (100, 200), 3: ("earliest", "latest")})
-    assert json.loads(opts["startingOffsets"]) == {"iot_data": {"0": 100, "3": -2}}
-    assert json.loads(opts["endingOffsets"]) == {"iot_data": {"0": 200, "3": -1}}
+    ranges = {0: (100, 200), 3: ("earliest", "latest")}
+    opts = kafka_batch_options(TopicSource("iot_data", servers="kafka:9092", partitions=(0, 1, 3)), ranges)
+    assert json.loads(opts["startingOffsets"]) == {"iot_data": {"0": 100, "1": -2, "3": -2}}
+    assert json.loads(opts["endingOffsets"]) == {"iot_data": {"0": 200, "1": -1, "3": -1}}
+    with pytest.raises(ValueError):
+        kafka_batch_options(TopicSource("iot_data", servers="kafka:9092"), ranges)
 
 
 def test_kafka_stream_starts_latest_and_tolerates_loss():
@@ -43,6 +45,7 @@ def test_jdbc_split_options():
     opts = jdbc_split_options(src, RangeSplit("id", 16), 1, 40000)
     assert opts["partitionColumn"] == "id" and opts["numPartitions"] == "16"
     assert opts["lowerBound"] == "1" and opts["upperBound"] == "40000" and opts["dbtable"] == "brokers"
+    assert opts["preferTimestampNTZ"] == "true" and int(opts["fetchsize"]) > 0
     assert jdbc_bounds_query(src, "id").startswith("(SELECT MIN(id)")
     assert "not-a-secret" not in repr(src)
 

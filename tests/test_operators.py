@@ -221,3 +221,14 @@ def test_top_k_matches_a_full_ranking(spark):
     got = top_k_per_group(df, "g", order, 10, key="id", buckets=7)
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).where("rank <= 10")
     assert_same(got, [r.asDict() for r in want.collect()])
+
+
+def test_dense_rank_without_exchange_reuse(spark):
+    from landfall.operators.ranking import dense_rank_desc
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(300_000).selectExpr("id % 2 AS g", "id AS v")
+        ranked = dense_rank_desc(df, "g", "v")
+        assert ranked.where("rank <> int((299998 + g - v) / 2) + 1").isEmpty() and ranked.count() == 300_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -513,3 +513,10 @@ def test_device_offline_alerts(spark, case):
                 want.append(dict(day=d, device_id=dev, last_seen=seen[-1], silent_hours=hours))
             d += dt.timedelta(days=1)
     assert_same(R.device_offline_alerts(spark, data), want)
+
+
+def test_single_quoted_payloads_are_malformed(spark):
+    from landfall.functions import decode_readings
+    rows = [(b"{'device_id': 7}",), (b'{"device_id": 7, \'humidity\': 1}',), (b'{"device_id": 7}',)]  # made-up payloads
+    got = decode_readings(spark.createDataFrame(rows, "value binary")).collect()
+    assert [r["device_id"] for r in got] == [None, None, 7]

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from landfall import paths
 from landfall.functions.encode import encode_json
 from landfall.plans import brokers as B
 from landfall.plans import collections as C
@@ -16,7 +19,7 @@ from landfall.schemas import BROKERS, SALES_TEXT
 from landfall.sinks.json_array import write_json_array
 from landfall.sinks.snapshots import write_day, write_json_snapshot, write_parquet_snapshot
 from landfall.sources.files import read_csv
-from landfall.streaming.sinks import run_stream
+from landfall.streaming.sinks import CheckpointMismatch, check_pairing, run_stream
 from tests.helpers import assert_same
 
 
@@ -134,3 +137,36 @@ def test_auto_shards_follow_input_splits(spark, sf01, scratch):
         with open(os.path.join(folder, f), encoding="utf-8") as fh:
             total += len(json.loads(fh.read().replace("NaN", "null")))
     assert total == spark.read.parquet(f"{sf01}/iot_messages.parquet").count()
+
+
+class EndedQuery:
+    """Stands in for a stream that runs on, or one that has failed."""
+
+    def __init__(self, error=None):
+        self.isActive, self.error, self.name, self.id = error is None, error, "made up", 1
+
+    def exception(self):
+        return self.error
+
+    def stop(self):
+        self.isActive = False
+
+
+def test_run_stream_watches_all_queries():
+    running = EndedQuery()
+    with pytest.raises(RuntimeError):
+        run_stream(running, EndedQuery("lost"))
+    assert not running.isActive
+    both, began = [EndedQuery(), EndedQuery()], time.monotonic()
+    run_stream(*both, timeout=1)
+    assert time.monotonic() - began < 1.9 and not any(q.isActive for q in both)
+
+
+def test_restart_after_a_stop_within_the_first_batch(spark, scratch):
+    sink, checkpoint = f"{scratch}/sink", f"{scratch}/checkpoint"
+    check_pairing(spark, sink, checkpoint)
+    for name in (f"{sink}/_spark_metadata/0", f"{checkpoint}/offsets/0"):
+        paths.write_text(spark, name, "v1")
+    check_pairing(spark, sink, checkpoint)
+    with pytest.raises(CheckpointMismatch):
+        check_pairing(spark, sink, f"{scratch}/fresh")
