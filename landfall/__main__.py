@@ -8,6 +8,8 @@ Examples::
         --user etl --password-env DB_PASSWORD --root s3a://lake --day 20260315
     python -m landfall merge-collections --collection installations=/exports/installations.json \\
         --collection products=/exports/products.json --root s3a://lake --day 20260315
+    MONGO_URI=... python -m landfall merge-collections --database shop --collection installations \\
+        --collection products --root s3a://lake --day 20260315
     python -m landfall backfill-topic --servers kafka:9092 --topic iot_data --root s3a://lake \\
         --day 20260315 --shards 64
     python -m landfall land-stream --servers kafka:9092 --topic iot_data --root s3a://lake --format json
@@ -21,6 +23,7 @@ import os
 import sys
 
 from landfall.session import build_session
+from landfall.sources import CollectionSource
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -45,7 +48,10 @@ def _parser() -> argparse.ArgumentParser:
     t.add_argument("--dataset", default="mysql_data")
 
     c = sub.add_parser("merge-collections", help="tag, merge and land document collections")
-    c.add_argument("--collection", action="append", required=True, help="name=path (JSON Lines export)")
+    c.add_argument("--collection", action="append", required=True,
+                   help="name=path of a JSON Lines export, or the name alone to read it from MongoDB")
+    c.add_argument("--database", help="MongoDB database of the collections named without a path")
+    c.add_argument("--uri-env", default="MONGO_URI", help="environment variable holding the MongoDB URI")
     c.add_argument("--root", required=True)
     c.add_argument("--day", required=True)
     c.add_argument("--files", type=int, default=1)
@@ -72,10 +78,20 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def collection_sources(items: list[str], database: str | None, uri: str | None) -> dict[str, CollectionSource]:
+    """Sources by name: ``name=path`` is an exported file, a bare ``name`` a MongoDB collection."""
+    sources = {}
+    for item in items:
+        name, _, path = item.partition("=")
+        sources[name] = CollectionSource(name, uri=None if path else uri, database=None if path else database,
+                                         path=path or None).validate()
+    return sources
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     from landfall.plans import landing
-    from landfall.sources import CollectionSource, RangeSplit, TableSource, TopicSource
+    from landfall.sources import RangeSplit, TableSource, TopicSource
     from landfall.streaming.sinks import run_stream
 
     conf = dict(item.split("=", 1) for item in args.conf)
@@ -87,10 +103,7 @@ def main(argv: list[str] | None = None) -> int:
         split = RangeSplit(args.split_column, args.splits) if args.splits > 1 else None
         print(landing.snapshot_table(spark, source, args.root, args.day, args.format, split, args.dataset))
     elif args.command == "merge-collections":
-        sources = {}
-        for item in args.collection:
-            name, path = item.split("=", 1)
-            sources[name] = CollectionSource(name, path=path)
+        sources = collection_sources(args.collection, args.database, os.environ.get(args.uri_env))
         path, _ = landing.merge_collections(spark, sources, args.root, args.day, args.files, args.format)
         print(path)
     elif args.command in ("backfill-topic", "land-stream"):

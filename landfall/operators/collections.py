@@ -23,27 +23,41 @@ def _is_text_clash(a: T.DataType, b: T.DataType) -> bool:
             and (isinstance(a, T.StringType) or isinstance(b, T.StringType)))
 
 
-def _reconcile(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cast columns whose types clash so that a union by name succeeds.
-
-    Text against a number, boolean or time is cast to text on both sides
-    (with ANSI mode a union would otherwise cast text to a number and fail
-    on words).  A struct, array or map against an atomic type is refused.
-    Numeric pairs are left for Spark to widen (int with double gives double).
-    """
-    rtypes = {f.name: f.dataType for f in right.schema.fields}
-    for f in left.schema.fields:
-        other = rtypes.get(f.name)
-        if other is None or other == f.dataType:
-            continue
-        nested = (T.StructType, T.ArrayType, T.MapType)
-        if isinstance(f.dataType, nested) != isinstance(other, nested):
-            raise TypeError(f"column {f.name!r} is {f.dataType.simpleString()} on one side "
+def _with_text(mine: T.DataType, other: T.DataType, name: str) -> T.DataType:
+    """``mine`` with text in place of every value, at any depth, that clashes with ``other``'s."""
+    nested = (T.StructType, T.ArrayType, T.MapType)
+    if isinstance(mine, nested) or isinstance(other, nested):
+        if type(mine) is not type(other) and not isinstance(mine, T.NullType) and not isinstance(other, T.NullType):
+            raise TypeError(f"column {name!r} is {mine.simpleString()} on one side "
                             f"and {other.simpleString()} on the other")
-        if _is_text_clash(f.dataType, other):
-            left = left.withColumn(f.name, F.col(f.name).cast("string"))
-            right = right.withColumn(f.name, F.col(f.name).cast("string"))
-    return left, right
+    if isinstance(mine, T.StructType) and isinstance(other, T.StructType):
+        theirs = {f.name: f.dataType for f in other.fields}
+        return T.StructType([T.StructField(f.name, _with_text(f.dataType, theirs.get(f.name, f.dataType),
+                                                              f"{name}.{f.name}"), f.nullable)
+                             for f in mine.fields])
+    if isinstance(mine, T.ArrayType) and isinstance(other, T.ArrayType):
+        return T.ArrayType(_with_text(mine.elementType, other.elementType, name), mine.containsNull)
+    if isinstance(mine, T.MapType) and isinstance(other, T.MapType):
+        return T.MapType(_with_text(mine.keyType, other.keyType, name),
+                         _with_text(mine.valueType, other.valueType, name), mine.valueContainsNull)
+    return T.StringType() if _is_text_clash(mine, other) else mine
+
+
+def _reconcile(df: DataFrame, other: DataFrame) -> DataFrame:
+    """Cast columns of ``df`` whose types clash with ``other``'s, so that a union by name succeeds.
+
+    Text against a number, boolean or time becomes text, also inside structs,
+    arrays and maps (with ANSI mode a union would otherwise cast text to a
+    number and fail on words).  A struct, array or map against another kind
+    of type is refused.  Numeric pairs are left for Spark to widen (int with
+    double gives double).
+    """
+    theirs = {f.name: f.dataType for f in other.schema.fields}
+    for f in df.schema.fields:
+        target = _with_text(f.dataType, theirs.get(f.name, f.dataType), f.name)
+        if target != f.dataType:
+            df = df.withColumn(f.name, F.col(f"`{f.name}`").cast(target))
+    return df
 
 
 def union_by_name(*dfs: DataFrame) -> DataFrame:
@@ -53,8 +67,7 @@ def union_by_name(*dfs: DataFrame) -> DataFrame:
     then those found only in later frames.  Duplicates are kept.
     """
     def pair(a: DataFrame, b: DataFrame) -> DataFrame:
-        a, b = _reconcile(a, b)
-        return a.unionByName(b, allowMissingColumns=True)
+        return _reconcile(a, b).unionByName(_reconcile(b, a), allowMissingColumns=True)
     return reduce(pair, dfs)
 
 

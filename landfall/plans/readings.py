@@ -201,17 +201,23 @@ def retry_rate_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC arrival day: messages, producer retries (repeats of an earlier message's bytes in the
     same partition, as in :func:`dedup_repeated_messages`) and their share.
 
-    The first offset of every (partition, value) comes from a partially
-    aggregated group-by; the join back is on those keys, where adaptive
-    execution splits a value repeated very often.
+    Payloads are replaced by their hash before anything is shuffled.  Messages
+    are counted per offset first and then per (partition, hash, day), so a
+    value repeated very often is spread over many tasks, and only its days
+    are compared to find where it came first.
     """
     m = messages(spark, data_dir, decoding=False)
-    firsts = (m.where(F.col("value").isNotNull()).groupBy("topic", "partition", "value")
-              .agg(F.min("offset").alias("_first")))
-    tagged = m.join(firsts, ["topic", "partition", "value"], "left")
-    retry = F.coalesce(F.col("offset") > F.col("_first"), F.lit(False))
-    return (tagged.groupBy(utc_day("timestamp").alias("day"))
-            .agg(F.count("*").alias("messages"), F.count_if(retry).alias("retries"))
+    value = ["topic", "partition", "_hash"]
+    per_offset = (m.select("topic", "partition", "offset", F.sha2("value", 256).alias("_hash"),
+                           utc_day("timestamp").alias("day"))
+                  .groupBy(*value, "day", "offset").agg(F.count("*").alias("_n")))
+    per_day = per_offset.groupBy(*value, "day").agg(
+        F.sum("_n").alias("_n"), F.min("offset").alias("_offset"), F.min_by("_n", "offset").alias("_at_offset"))
+    first = F.min("_offset").over(Window.partitionBy(*value))
+    originals = F.when(F.col("_offset") == F.col("_first"), F.col("_at_offset")).otherwise(0)
+    retries = F.when(F.col("_hash").isNull(), 0).otherwise(F.col("_n") - originals)
+    return (per_day.withColumn("_first", first).groupBy("day")
+            .agg(F.sum("_n").alias("messages"), F.sum(retries).alias("retries"))
             .withColumn("retry_share", F.col("retries") / F.col("messages")))
 
 
@@ -331,23 +337,19 @@ def device_offline_alerts(spark: SparkSession, data_dir: str, threshold_hours: f
 
     Each device is followed from the day of its first reading to the last
     day of the topic.  Readings are first reduced to the last arrival per
-    (device, day); days are filled in per device (their number is the
-    retention, not the data size) and a running maximum carries the last
-    reading across silent days.  Returns ``day, device_id, last_seen,
-    silent_hours``.
+    (device, day); each such row then stands for its own day and the silent
+    days up to the device's next one (their number is the retention, not the
+    data size).  Returns ``day, device_id, last_seen, silent_hours``.
     """
-    r = readings(spark, data_dir)
-    per_day = r.groupBy("device_id", utc_day("arrival").alias("day")).agg(F.max("arrival").alias("_last"))
-    last_day = r.select(F.max(utc_day("arrival"))).scalar()
-    spans = per_day.groupBy("device_id").agg(F.min("day").alias("_first"))
-    days = spans.select("device_id", F.explode(F.sequence("_first", last_day)).alias("day"))
-    filled = days.join(per_day, ["device_id", "day"], "left")
-    w = Window.partitionBy("device_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    end_of_day = F.timestamp_micros(
-        (F.unix_date("day").cast("long") + 1) * 86_400_000_000)
-    silent = (F.unix_micros(end_of_day) - F.unix_micros("last_seen")) / 3_600_000_000
-    return (filled.withColumn("last_seen", F.max("_last").over(w))
-            .withColumn("silent_hours", silent)
+    per_day = readings(spark, data_dir).groupBy("device_id", utc_day("arrival").alias("_seen")).agg(
+        F.max("arrival").alias("last_seen"))
+    last_day = per_day.select(F.max("_seen")).scalar()
+    following = F.lead("_seen").over(Window.partitionBy("device_id").orderBy("_seen"))
+    until = F.coalesce(F.date_sub(following, 1), last_day)
+    end_of_day = (F.unix_date("day").cast("long") + 1) * 86_400_000_000
+    return (per_day.withColumn("_until", until)
+            .select("device_id", "last_seen", F.explode(F.sequence("_seen", "_until")).alias("day"))
+            .withColumn("silent_hours", (end_of_day - F.unix_micros("last_seen")) / 3_600_000_000)
             .where(F.col("silent_hours") > threshold_hours)
             .select("day", "device_id", "last_seen", "silent_hours"))
 
@@ -451,8 +453,8 @@ def land_readings_by_day(spark: SparkSession, data_dir: str, root: str | None =
     """Land decoded readings under ``root/readings/dt=<yyyyMMdd>/`` by UTC arrival day.
 
     With ``day`` only that day is written (its directory replaced even when
-    empty); without, every day present is written in one pass and only those
-    days are replaced.  Returns the dataset read back with ``dt`` as text.
+    empty); without, every day present is written in one pass, days between
+    them that no longer have messages are emptied, and all others stay.  Returns the dataset read back with ``dt`` as text.
     """
     root = root or work_dir(spark, "land_readings_by_day")
     d = decode(messages(spark, data_dir)).withColumn("dt", utc_day_text("arrival"))
@@ -460,7 +462,9 @@ def land_readings_by_day(spark: SparkSession, data_dir: str, root: str | None =
     if day:
         write_day(d.where(F.col("dt") == day).select(*cols), root, "readings", day)
     else:
-        write_days(d.select(*cols), root, "readings")
+        arrivals = messages(spark, data_dir, decoding=False).select(utc_day_text("timestamp").alias("dt"))
+        days = [r["dt"] for r in arrivals.where(F.col("dt").isNotNull()).distinct().collect()]  # one row a day
+        write_days(d.select(*cols), root, "readings", days=days)
     schema = ("partition int, offset bigint, device_id int, temperature double, humidity double, "
               "timestamp string, lat double, lon double, dt string")
     return spark.read.schema(schema).parquet(f"{root}/readings").select(*cols)

@@ -62,9 +62,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def s3a_options(endpoint: str, access_key: str, secret_key: str, *,
                 path_style: bool = True, ssl: bool = True,
-                multipart_bytes: int = 104857600) -> dict[str, str]:
+                multipart_bytes: int = 104857600, **extra: str | int) -> dict[str, str]:
     """Hadoop S3A settings for an S3-compatible object store.
 
+    ``extra`` adds further S3A settings by name, with ``_`` for each dot:
+    ``connection_timeout=200000`` sets ``fs.s3a.connection.timeout``, and
+    ``attempts_maximum`` and ``aws_credentials_provider`` work alike.
+
     Pass the result as ``conf`` to :func:`build_session`.  TLS stays on unless
     asked otherwise; the returned dict holds secrets, so never log it.
     """
@@ -80,4 +84,5 @@ def s3a_options(endpoint: str, access_key: str, secret_key: str, *,
         prefix + "fast.upload.buffer": "bytebuffer",
         prefix + "multipart.size": str(multipart_bytes),
         prefix + "multipart.threshold": str(multipart_bytes),
+        **{prefix + name.replace("_", "."): str(value) for name, value in extra.items()},
     }

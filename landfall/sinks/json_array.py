@@ -105,8 +105,8 @@ def write_json_array(df: DataFrame, root: str, dataset: str, day: str,
     """Write ``df`` as JSON array documents; return the written paths.
 
     ``shards=None`` writes the single object ``root/dataset/day.json``.  With
-    ``shards=S`` rows are spread over up to ``S`` files under
-    ``root/dataset/day/``, each a valid array.  ``shards="auto"`` takes one
+    ``shards=S`` rows are spread over ``S`` files under ``root/dataset/day/``,
+    each a valid array (an empty one where no row falls).  ``shards="auto"`` takes one
     shard per input split (about ``spark.sql.files.maxPartitionBytes`` of
     input each), so shard files stay the same size however large the topic
     grows.  ``order_by`` columns
@@ -131,17 +131,19 @@ def write_json_array(df: DataFrame, root: str, dataset: str, day: str,
         # write is partitioned, so it leaves no (empty, non-array) data file.
         (spark.createDataFrame([], "value string, _part string").write.mode("overwrite")
          .partitionBy("_part").text(target))
-    laid_out = (rows.repartition(n, "_shard")
+    laid_out = (rows.repartitionById(n, F.col("_shard"))
                 .sortWithinPartitions("_shard", *(order or ["_json"]))
                 .select("_shard", "_json"))
     written = laid_out.mapInArrow(_shard_writer(target, single, _s3_settings(spark)),
                                   "shard int, rows long, path string").collect()
-    paths = sorted(r["path"] for r in written)
-    if not paths:
-        filesystem, path = _arrow_fs(target if single else f"{target}/part-00000.json",
-                                     _s3_settings(spark))
+    paths = [r["path"] for r in written]
+    filled = {r["shard"] for r in written}
+    # Without any row there is one empty document, else one for each shard left empty.
+    empty = [i for i in range(n) if i not in filled] if filled else [0]
+    for shard in empty:
+        filesystem, path = _arrow_fs(target if single else f"{target}/part-{shard:05d}.json", _s3_settings(spark))
         filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
         with filesystem.open_output_stream(path) as out:
             out.write((OPEN + CLOSE).encode())
-        paths = [path]
-    return paths
+        paths.append(path)
+    return sorted(paths)

@@ -7,10 +7,13 @@ directory only; other days are untouched, so reruns are idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, functions as F
 
 from landfall.functions.days import check_day
 from landfall.functions.encode import json_write_options
+from landfall.paths import list_names
 
 _EXT = {"json": "json", "parquet": "parquet"}
 
@@ -63,11 +66,14 @@ def write_day(df: DataFrame, root: str, dataset: str, day: str, fmt: str = "parq
 
 
 def write_days(df: DataFrame, root: str, dataset: str, fmt: str = "parquet",
-               column: str = "dt") -> str:
+               column: str = "dt", days: Collection[str] = ()) -> str:
     """Write many days in one pass, replacing exactly the days present in ``df``.
 
     Uses dynamic partition overwrite: one scan and one shuffle-free write for
-    a whole backfill instead of one job per day.
+    a whole backfill instead of one job per day.  ``days`` names the days
+    that ``df`` holds: a stored day between the first and the last of them
+    that is not named has lost its rows since, and is left empty.  Days
+    outside that range stay as they are.
     """
     path = f"{root.rstrip('/')}/{dataset}"
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -75,4 +81,10 @@ def write_days(df: DataFrame, root: str, dataset: str, fmt: str = "parquet",
     if fmt == "json":
         writer = writer.options(**json_write_options())
     writer.format(fmt).save(path)
+    if days:
+        stored = {name.removeprefix(f"{column}=") for name in list_names(df.sparkSession, path)
+                  if name.startswith(f"{column}=")}
+        for day in sorted(stored - set(days)):
+            if min(days) < day < max(days):
+                write_day(df.where(F.lit(False)), root, dataset, day, fmt, column)
     return path

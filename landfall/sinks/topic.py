@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.encode import row_json
 
@@ -34,3 +35,18 @@ def write_topic(df: DataFrame, topic: str, servers: str | None = None, path: str
     else:
         raise ValueError("give servers for Kafka or a path for the file spool")
     return records
+
+
+def stream_to_topic(df: DataFrame, topic: str, checkpoint: str, servers: str | None = None,
+                    path: str | None = None, key: str | None = None) -> StreamingQuery:
+    """Keep sending a stream's rows to ``topic``, to Kafka or to a file spool as :func:`write_topic` does.
+
+    ``checkpoint`` remembers what was sent.  After a failure Kafka may receive
+    the last batch again; the file spool holds every record once.
+    """
+    writer = topic_records(df, topic, key).writeStream.option("checkpointLocation", checkpoint)
+    if servers:
+        return writer.format("kafka").option("kafka.bootstrap.servers", servers).start()
+    if path:
+        return writer.format("parquet").start(path)
+    raise ValueError("give servers for Kafka or a path for the file spool")

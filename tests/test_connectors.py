@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from landfall.__main__ import collection_sources
 from landfall.session import s3a_options
 from landfall.sources.collections import CollectionSource, mongo_options
 from landfall.sources.jdbc import RangeSplit, TableSource, jdbc_bounds_query, jdbc_split_options
@@ -67,6 +68,25 @@ def test_s3a_options_keep_tls_on():
     assert opts["spark.hadoop.fs.s3a.impl"] == "org.apache.hadoop.fs.s3a.S3AFileSystem"
 
 
+def test_s3a_options_take_further_settings():
+    # Made-up keys for the test.
+    opts = s3a_options("https://store:9000", "made-up-access", "made-up-secret", connection_timeout=200000,
+                       attempts_maximum=5, aws_credentials_provider="made.up.Provider")
+    assert opts["spark.hadoop.fs.s3a.connection.timeout"] == "200000"
+    assert opts["spark.hadoop.fs.s3a.attempts.maximum"] == "5"
+    assert opts["spark.hadoop.fs.s3a.aws.credentials.provider"] == "made.up.Provider"
+
+
+def test_collections_of_the_command_line_come_from_files_or_mongodb():
+    # Made-up server address; nothing is contacted.
+    found = collection_sources(["products=/exports/p.json", "installations"], "shop", "mongodb://made-up:27017")
+    assert found["products"].path == "/exports/p.json" and found["products"].uri is None
+    assert mongo_options(found["installations"]) == {
+        "connection.uri": "mongodb://made-up:27017", "database": "shop", "collection": "installations"}
+    with pytest.raises(ValueError):
+        collection_sources(["installations"], None, None)
+
+
 def test_json_array_paths_map_to_arrow_file_systems(tmp_path):
     from pyarrow import fs
 

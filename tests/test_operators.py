@@ -55,6 +55,14 @@ def test_union_by_name_fills_and_widens(spark):
     assert rows[1]["v"] == "7" and rows[1]["s"]["b"] is None
 
 
+def test_union_turns_nested_clashes_into_text(spark):
+    a = spark.createDataFrame([(1, (12, "p"), [3])], "id int, s struct<volts: int, b: string>, tags array<int>")
+    b = spark.createDataFrame([(2, ("about 12",), ["x"])], "id int, s struct<volts: string>, tags array<string>")
+    for u in (union_by_name(a, b), union_by_name(b, a)):
+        got = {r["id"]: (r["s"]["volts"], r["s"]["b"], r["tags"]) for r in u.collect()}
+        assert got == {1: ("12", "p", ["3"]), 2: ("about 12", None, ["x"])}
+
+
 def test_union_refuses_struct_against_text(spark):
     a = spark.createDataFrame([(1, (1,))], "id int, s struct<a: int>")
     b = spark.createDataFrame([(2, "text")], "id int, s string")
@@ -79,6 +87,28 @@ def test_compact_writes_exactly_n_files(spark, scratch):
         assert spark.read.json(path).count() == 1000
 
 
+def test_compact_fills_every_file_of_a_small_input(spark, scratch):
+    for rows, files in ((10, 8), (8, 8), (3, 8)):
+        path = f"{scratch}/r{rows}"
+        df = spark.range(0, rows, 1, 2).select("id", F.col("id").alias("a.b"))
+        compact(df, files).write.parquet(path)
+        back = spark.read.parquet(path)
+        assert back.columns == ["id", "a.b"]
+        assert sorted(r["id"] for r in back.collect()) == list(range(rows))
+        assert back.select(F.input_file_name()).distinct().count() == min(rows, files)
+
+
+def test_broker_rules_on_small_rows(spark):
+    # Made-up people, one for each rule.
+    rows = [(1, "Ada", "a@b.de", "+49-30-123456", None), (2, "Ada", "a@b.de\n", None, "email"),
+            (3, "Ada", "a@b@c.de", None, "email"), (4, "Ada", "a@bde", None, "email"),
+            (5, "Ada", None, "n/a", "email"), (6, "Ada", "a@b.de", "n/a", "phone"),
+            (7, "Ada", "a@b.de", "123456", "phone"), (8, " \t", "a@b.de", None, "name"),
+            (9, None, "a@b.de", "1", "phone"), (10, "Ada", "a b@c.de", None, "email")]
+    df = spark.createDataFrame(rows, "id int, name string, email string, phone string, want string")
+    assert [r["id"] for r in B.broker_reason(df).where("NOT (reason <=> want)").collect()] == []
+
+
 def _snap(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 

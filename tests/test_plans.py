@@ -47,6 +47,18 @@ def test_sequences_aggregate_before_ordering(spark, sf01):
         assert window_at != -1 and aggregate_at > window_at
 
 
+def test_reports_parse_the_topic_at_most_twice(spark, sf01):
+    for job in (R.sample_readings_per_device, R.device_offline_alerts):
+        tree = plan_of(job(spark, sf01))
+        assert 1 <= tree.count("from_json(") <= 2, job.__name__
+
+
+def test_retry_rate_scans_the_topic_once_and_shuffles_hashes(spark, sf01):
+    plan = plan_of(R.retry_rate_per_day(spark, sf01))
+    assert plan.count("ReadSchema") == 1
+    assert not any("value#" in line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning"))
+
+
 def test_declared_schemas_stay_unchanged():
     # Deriving the landed schema must not alter the shared reading schema.
     from landfall.plans import streams

@@ -139,6 +139,47 @@ def test_quarantine_splits_every_message_once(spark, case, scratch):
             assert reasons[(r["partition"], r["offset"])] in ("malformed", "no_device")
 
 
+ENVELOPE = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+            "timestampType int")
+
+
+def _topic_of(spark, folder, values):
+    """A made-up topic of one partition holding ``(value, arrival)`` in offset order."""
+    rows = [(None, value, "iot_data", 0, i, at, 0) for i, (value, at) in enumerate(values)]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{folder}/iot_messages.parquet")
+    return folder
+
+
+def test_quarantine_reasons_and_texts(spark, scratch):
+    # Made-up payloads, good and corrupted on purpose.
+    at = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+    good = b'{"device_id": 7, "temperature": 21.5, "humidity": 60.0, "timestamp": "20260301"}'
+    cases = [(good, None), (None, "empty"), (b"", "empty"), (b"plain text", "malformed"),
+             (b'{"device_id": 7, "temp', "malformed"), (b'{"temperature": 21.5}', "no_device"), (b"{}", "no_device")]
+    data = _topic_of(spark, f"{scratch}/in", [(value, at) for value, _ in cases])
+    got = {r["offset"]: (r["reason"], r["value_text"])
+           for r in R.quarantine_bad_messages(spark, data, root=f"{scratch}/out").collect()}
+    assert got == {i: (reason, None if value is None else value.decode())
+                   for i, (value, reason) in enumerate(cases) if reason}
+
+
+def test_retry_rate_counts_repeats_on_their_own_day(spark, scratch):
+    first, second = (dt.datetime(2026, 3, day, 12, tzinfo=dt.timezone.utc) for day in (1, 2))
+    values = [(b"a", first), (b"a", first), (b"b", first), (None, first), (None, first), (b"a", second), (b"c", second)]
+    got = R.retry_rate_per_day(spark, _topic_of(spark, scratch, values)).collect()
+    assert {r["day"].day: (r["messages"], r["retries"], r["retry_share"]) for r in got} == {
+        1: (5, 1, 0.2), 2: (2, 1, 0.5)}
+
+
+def test_offline_alerts_follow_silent_days(spark, scratch):
+    def at(day, hour):
+        return dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+    values = [(b'{"device_id": 1}', at(1, 12)), (b'{"device_id": 1}', at(3, 20)), (b'{"device_id": 2}', at(4, 23))]
+    got = R.device_offline_alerts(spark, _topic_of(spark, scratch, values)).collect()
+    assert sorted((r["device_id"], r["day"].day, r["silent_hours"]) for r in got) == [
+        (1, 1, 12.0), (1, 2, 36.0), (1, 4, 28.0)]
+
+
 def test_dedup_keeps_lowest_offset(spark, case):
     data, py = case
     first = {}

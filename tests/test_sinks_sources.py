@@ -17,7 +17,8 @@ from landfall.plans import collections as C
 from landfall.plans import streams as S
 from landfall.schemas import BROKERS, SALES_TEXT
 from landfall.sinks.json_array import write_json_array
-from landfall.sinks.snapshots import write_day, write_json_snapshot, write_parquet_snapshot
+from landfall.sinks.snapshots import write_day, write_days, write_json_snapshot, write_parquet_snapshot
+from landfall.sinks.topic import stream_to_topic
 from landfall.sources.files import read_csv
 from landfall.streaming.sinks import CheckpointMismatch, check_pairing, run_stream
 from tests.helpers import assert_same
@@ -98,6 +99,39 @@ def test_empty_json_array(spark, scratch):
         assert json.load(fh) == []
 
 
+def test_every_json_array_shard_is_written(spark, scratch):
+    paths = write_json_array(spark.range(100), scratch, "iot_data", "20260303", shards=64)
+    assert len(paths) == len(set(paths)) == 64
+    found = []
+    for path in paths:
+        with open(path.removeprefix("file://"), encoding="utf-8") as fh:
+            found += [row["id"] for row in json.load(fh)]
+    assert sorted(found) == list(range(100))
+
+
+def test_rewriting_all_days_empties_days_that_lost_their_rows(spark, scratch):
+    schema = "x int, dt string"
+    old = [(1, "20260228"), (2, "20260301"), (3, "20260302"), (4, "20260303")]
+    write_days(spark.createDataFrame(old, schema), scratch, "readings")
+    new = spark.createDataFrame([(5, "20260301"), (6, "20260303")], schema)
+    write_days(new, scratch, "readings", days=["20260301", "20260303"])
+    back = spark.read.schema(schema).parquet(f"{scratch}/readings")
+    # The day before the covered range stays, the one inside it is emptied.
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "20260228"), (5, "20260301"), (6, "20260303")]
+
+
+def test_stream_is_published_to_a_spool_once(spark, scratch):
+    spark.createDataFrame([(1, "a"), (2, None)], "id int, v string").write.parquet(f"{scratch}/in")
+    rows = spark.readStream.schema("id int, v string").parquet(f"{scratch}/in")
+    for _ in range(2):  # the second start finds everything sent
+        q = stream_to_topic(rows, "iot_data", f"{scratch}/checkpoint", path=f"{scratch}/spool")
+        q.processAllAvailable()
+        q.stop()
+    sent = spark.read.parquet(f"{scratch}/spool").collect()
+    assert sorted(r["value"] for r in sent) == ['{"id":1,"v":"a"}', '{"id":2}']
+    assert {(r["key"], r["topic"]) for r in sent} == {(None, "iot_data")}
+
+
 def test_merged_schema_report(spark, tables):
     rows = {r["column_name"]: r for r in C.merged_collection_schema(spark, tables).collect()}
     assert len(rows) == 14

@@ -121,6 +121,23 @@ def test_latest_upsert_equals_batch_and_replay_is_harmless(spark, sf01, scratch)
     assert_same(table.read().select(*R.LATEST_COLUMNS), want)
 
 
+def test_upsert_keeps_the_newest_reading_when_an_older_delivery_follows(spark, scratch):
+    def deliver(partition, readings):
+        # Made-up readings of (device, hour, temperature).
+        rows = [(None, f'{{"device_id": {d}, "temperature": {t}}}'.encode(), "iot_data", partition, i,
+                 dt.datetime(2026, 3, 1, hour, tzinfo=dt.timezone.utc), 0) for i, (d, hour, t) in enumerate(readings)]
+        spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
+                                    "timestamp timestamp, timestampType int").write.mode("append").parquet(folder)
+        q = S.start_latest_upsert(spark, TopicSource("iot_data", path=folder), scratch)
+        q.processAllAvailable()
+        q.stop()
+    folder = f"{scratch}/topic"
+    deliver(0, [(1, 12, 25.0), (2, 8, 21.0)])
+    deliver(1, [(1, 9, 29.0), (2, 10, 22.0), (3, 1, 23.0)])
+    state = VersionedTable(spark, f"{scratch}/device_state").read()
+    assert {r["device_id"]: r["temperature"] for r in state.collect()} == {1: 25.0, 2: 22.0, 3: 23.0}
+
+
 def test_late_routing(spark, sf01, py_sf, scratch):
     got = S.stream_late_reading_quarantine(spark, sf01, root=scratch)
     late = {(r["partition"], r["offset"]) for r in R.late_readings(spark, sf01).collect()}
