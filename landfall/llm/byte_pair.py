@@ -16,6 +16,7 @@ layout of training shards.  A null text is encoded as an empty one.
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 from collections.abc import Iterator
@@ -156,6 +157,9 @@ def with_token_ids(df: DataFrame, text: str = "text", ids: str = "token_ids",
         encoder = Encoder(ranks.value)
         for texts in batches:
             yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+        # The encoder and what it remembers refer to each other, and an idle worker would keep them.
+        del encoder
+        gc.collect()
 
     return df.withColumn(ids, encode(F.col(text)))
 
