@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's packed token ids, with the check that they decode to its text."""
-    ids = byte_pair.with_decoded_bytes(byte_pair.with_token_ids(docs.select("doc_id", "lang", "source", "text")))
+    ids = byte_pair.with_token_ids(docs.select("doc_id", "lang", "source", "text"), decoded="decoded")
     return ids.select("doc_id", "lang", "source", "token_ids",
                       (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                       (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))

@@ -147,21 +147,37 @@ class Encoder:
         return self.encode_word(first) + b"".join(map(self.spaced.__getitem__, rest))
 
 
-def with_token_ids(df: DataFrame, text: str = "text", ids: str = "token_ids",
+def _decode(packed: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, memoryview(packed).cast("I"))) if packed else b""
+
+
+def _tokens(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks.items()}
+
+
+def with_token_ids(df: DataFrame, text: str = "text", ids: str = "token_ids", decoded: str | None = None,
                    folder: str | None = None) -> DataFrame:
-    """``df`` with a binary column of each text's packed token ids (empty for a null text)."""
+    """``df`` with a binary column of each text's packed token ids (empty for a null text).
+
+    ``decoded`` names a further column for the bytes that the ids stand for.  They are decoded in
+    the same pass over the texts, so that a task needs a single Python worker for both.
+    """
     ranks = df.sparkSession.sparkContext.broadcast(merge_ranks(folder))
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(ranks.value)
+    @F.pandas_udf("ids binary, decoded binary" if decoded else "ids binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, tokens = Encoder(ranks.value), _tokens(ranks.value)
         for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+            found = pd.DataFrame({"ids": [encoder.encode(t) for t in texts]}, dtype=object)
+            if decoded:
+                found["decoded"] = [_decode(packed, tokens) for packed in found["ids"]]
+            yield found
         # The encoder and what it remembers refer to each other, and an idle worker would keep them.
         del encoder
         gc.collect()
 
-    return df.withColumn(ids, encode(F.col(text)))
+    found = encode(F.col(text))
+    return df.withColumns({ids: found["ids"]} | ({decoded: found["decoded"]} if decoded else {}))
 
 
 def with_decoded_bytes(df: DataFrame, ids: str = "token_ids", out: str = "decoded",
@@ -171,10 +187,9 @@ def with_decoded_bytes(df: DataFrame, ids: str = "token_ids", out: str = "decode
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in ranks.value.items()}
+        tokens = _tokens(ranks.value)
         for packed in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, memoryview(p).cast("I"))) if p else b""
-                             for p in packed], dtype=object)
+            yield pd.Series([_decode(p, tokens) for p in packed], dtype=object)
 
     return df.withColumn(out, decode(F.col(ids)))
 
@@ -185,7 +200,6 @@ def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     One row per document: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the packed
     ids) and ``decoded_sha256``.
     """
-    ids = with_token_ids(docs.select("doc_id", "text"), folder=folder).drop("text")
-    return with_decoded_bytes(ids, folder=folder).select(
+    return with_token_ids(docs.select("doc_id", "text"), decoded="decoded", folder=folder).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
