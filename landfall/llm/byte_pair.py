@@ -1,10 +1,10 @@
 """Byte-level BPE encoding by backtracking over longest matches, and decoding.
 
 A text is cut by the vocabulary's split pattern and each piece is encoded
-alone.  The bytes of a piece are mapped to Latin-1 characters, so that one
-Aho-Corasick pass lists every token that occurs in it.  The encoder then walks
-left to right, taking the longest token that may follow the one before it,
-and steps back to a shorter one where nothing fits.  Two tokens may stand side
+alone.  The bytes of a piece are mapped to Latin-1 characters, as which the trie
+of all tokens holds them.  The encoder walks left to right, asks the trie for the
+longest match at each place, takes the longest token that may follow the one
+before it, and steps back to a shorter one where nothing fits.  Two tokens may stand side
 by side exactly if merging their joined bytes gives those two tokens again; a
 sequence whose neighbours all agree is the one that rank-ordered merging
 produces.  The answers for pairs are remembered, and a position found to be a
@@ -73,7 +73,7 @@ class Encoder:
                 edges[text] = inner + [(half.decode("latin-1"), ranks[token])] * (len(halves) == 2)
                 edges[text].append((text, NEVER))
             self.matches.add_word(text, len(text))
-        self.matches.make_automaton()
+        self.longest = max(map(len, self.left_edge))
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether merging the joined bytes of two tokens gives the two tokens back.
@@ -97,31 +97,24 @@ class Encoder:
                 j += 1
 
     def backtrack(self, text: str) -> list[str]:
-        lengths: list[list[int]] = [[] for _ in text]
-        for end, n in self.matches.iter(text):
-            lengths[end - n + 1].append(n)  # by growing end, so the longest comes last
+        longest, size_at = self.longest, self.matches.longest_prefix
         dead = bytearray(len(text) + 1)
         tokens: list[str] = []
-        untried: list[int] = []  # for each token taken, how many shorter ones are left to try
-        at, left, last = 0, len(lengths[0]), ""
+        at, last, size = 0, "", size_at(text[:longest])
         while at < len(text):
-            while left:
-                left -= 1
-                end = at + lengths[at][left]
-                if dead[end]:
-                    continue
-                token = text[at:end]
-                if last and not self.agree[last, token]:
-                    continue
-                tokens.append(token)
-                untried.append(left)
-                at, last = end, token
-                left = len(lengths[at]) if at < len(text) else 0
-                break
+            while size:
+                token = text[at:at + size]
+                if token in self.left_edge and not dead[at + size] and (not last or self.agree[last, token]):
+                    tokens.append(token)
+                    at, last = at + size, token
+                    size = size_at(text[at:at + longest])
+                    break
+                size -= 1
             else:
                 dead[at] = 1
-                at -= len(tokens.pop())
-                left = untried.pop()
+                size = len(tokens.pop())
+                at -= size
+                size -= 1
                 last = tokens[-1] if tokens else ""
         return tokens
 
