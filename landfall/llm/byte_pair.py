@@ -30,6 +30,8 @@ from landfall.llm.tables import Remembered, merge_ranks
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Texts whose results are returned at once.
+TOGETHER = 500
 
 #: Rank of what never happens.
 NEVER = 1 << 32
@@ -160,11 +162,13 @@ def with_token_ids(df: DataFrame, text: str = "text", ids: str = "token_ids", de
     @F.pandas_udf("ids binary, decoded binary" if decoded else "ids binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder, tokens = Encoder(ranks.value), _tokens(ranks.value)
-        for texts in batches:
-            found = pd.DataFrame({"ids": [encoder.encode(t) for t in texts]}, dtype=object)
-            if decoded:
-                found["decoded"] = [_decode(packed, tokens) for packed in found["ids"]]
-            yield found
+        for batch in batches:
+            # Results leave in small parts, as those of a whole batch can take more memory than its texts.
+            for at in range(0, len(batch), TOGETHER):
+                found = pd.DataFrame({"ids": [encoder.encode(t) for t in batch.iloc[at:at + TOGETHER]]}, dtype=object)
+                if decoded:
+                    found["decoded"] = [_decode(packed, tokens) for packed in found["ids"]]
+                yield found
         # The encoder and what it remembers refer to each other, and an idle worker would keep them.
         del encoder
         gc.collect()
