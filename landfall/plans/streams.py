@@ -109,11 +109,22 @@ def drain_topic_stream_once(spark: SparkSession, data_dir: str, root: str | None
 
 # ---------------------------------------------------------------- stateful streams
 
+#: Messages of a Kafka backlog that one micro-batch of the retry filter takes.
+RETRY_BATCH = 1_000_000
+
+
 def stream_dedup_messages(spark: SparkSession, data_dir: str, root: str | None = None,
-                          source: TopicSource | None = None) -> DataFrame:
-    """Stream the topic without producer retries (same bytes, same partition, within 10 minutes)."""
+                          source: TopicSource | None = None, max_per_trigger: int | None = None) -> DataFrame:
+    """Stream the topic without producer retries (same bytes, same partition, within 10 minutes).
+
+    A task holds one group's messages of a micro-batch in memory, so a Kafka backlog is read in
+    batches of at most ``max_per_trigger`` messages.  Archived files have no limit unless it is
+    given (in files), as only those delivered in offset order may be split over batches.
+    """
     root = (root or work_dir(spark, "stream_dedup_messages")).rstrip("/")
-    msgs = read_topic_stream(spark, source or topic_stream_source(data_dir))
+    source = source or topic_stream_source(data_dir)
+    most = max_per_trigger or (RETRY_BATCH if source.is_kafka else None)
+    msgs = read_topic_stream(spark, source, max_per_trigger=most)
     kept = drop_retries(msgs)
     _run_until_idle(stream_to_files(kept, "parquet", f"{root}/messages", f"{root}/checkpoints/dedup"))
     back = spark.read.schema(kept.schema).parquet(f"{root}/messages")

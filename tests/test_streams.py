@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from landfall.operators.changes import VersionedTable
 from landfall.plans import readings as R
 from landfall.plans import streams as S
+from landfall.schemas import ENVELOPE
 from landfall.sources.topic import TopicSource
 from landfall.streaming.sinks import CheckpointMismatch
 from tests.helpers import assert_same, python_readings
@@ -207,6 +209,18 @@ def test_two_sinks_run_independently(spark, sf01, py_sf, scratch):
     assert S.read_landed(spark, scratch, "json").count() in (0, len(want))
 
 
+def test_stream_dedup_reads_a_backlog_in_batches(spark, scratch):
+    # Made-up messages: the same payload in three files, delivered in offset order a minute apart.
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    folder = f"{scratch}/topic"
+    for i in range(3):
+        row = (None, b"same", "iot_data", 0, i, base + dt.timedelta(minutes=i), 0)
+        spark.createDataFrame([row], ENVELOPE).coalesce(1).write.mode("append").parquet(folder)
+    kept = S.stream_dedup_messages(spark, scratch, f"{scratch}/out", TopicSource("iot_data", path=folder), max_per_trigger=1)
+    assert [r["offset"] for r in kept.collect()] == [0]
+    assert {p.name for p in Path(f"{scratch}/out/checkpoints/dedup/offsets").glob("[0-9]*")} == {"0", "1", "2"}
+
+
 def test_stream_dedup_keeps_a_lagging_partition(spark, scratch):
     # Made-up messages: partition 1 runs an hour behind partition 0 and is delivered after it.
     base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
