@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept and returns a table,
 which is stored and read back before the next begins.
+
+The first stage numbers the rows that it keeps.  Later stages tell documents apart
+by that ``row_id``, so rows that share a ``doc_id`` or have none are documents of
+their own.
 """
 
 from __future__ import annotations
@@ -14,9 +18,10 @@ from landfall.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity grammar does not call toxic."""
+    """Documents that the toxicity grammar does not call toxic, each with a ``row_id`` of its own."""
     model = toxicity.learn_toxicity(docs, table(spark, sf_dir, "labels"))
-    return toxicity.with_toxicity(docs, model).where(F.col("toxicity") < toxicity.TOXIC).select(docs.columns)
+    return toxicity.with_toxicity(docs, model).where(F.col("toxicity") < toxicity.TOXIC).select(
+        *docs.columns, F.monotonically_increasing_id().alias("row_id"))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,14 +33,14 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    groups = near_copies.near_copies(docs)
-    return docs.join(groups.where("kept").select("doc_id").distinct(), "doc_id").select(docs.columns)
+    groups = near_copies.near_copies(docs.select(F.col("row_id").alias("doc_id"), "text"))
+    return docs.join(groups.where("kept").select(F.col("doc_id").alias("row_id")), "row_id").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the proportions of the target weights; short sources are read twice."""
-    chosen = mixing.mix(mixing.by_domain(docs), mixing.LEVELS, mixing.WEIGHTS, epochs=2)
-    return docs.join(chosen.select("doc_id", "epoch"), "doc_id").select(docs.columns)
+    chosen = mixing.mix(mixing.by_domain(docs), mixing.LEVELS, mixing.WEIGHTS, epochs=2, key="row_id")
+    return docs.join(chosen.select("row_id", "epoch"), "row_id").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
