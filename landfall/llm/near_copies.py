@@ -8,7 +8,9 @@ After as many rounds as there are bins, each further round fills one bin of its
 own, so all fill for certain, and the share of equal bins estimates the Jaccard
 similarity with the concentration of independent samples.
 
-Sets that agree in a whole band of bins are candidates.  They are compared in
+Sets that agree in a whole band of bins are candidates.  A band has as many bins as
+leave no more than ``MISSED`` of the pairs at the wanted similarity without a common
+band.  Candidates are compared in
 two steps, always on the full sets.  Each set is first compared with one leader
 of its bucket.  Where a bucket then still holds several components, the sets outside
 the leader's component are compared with every other one.  So every pair that
@@ -34,13 +36,14 @@ from landfall.llm.graph import components
 from landfall.llm.tables import stored
 
 WORDS = 5
-BANDS, ROWS = 25, 8
-BINS = BANDS * ROWS
+BINS = 200
+#: Share of the pairs right at the wanted similarity that may agree in no band.
+MISSED = 0.002
 #: Sets of a bucket that one comparison task holds on either side.
 BLOCK = 500
 
 MIX, SHIFT, LOW = np.uint64(0x9E3779B97F4A7C15), np.uint64(32), np.uint64(0xFFFFFFFF)
-SEEDS = np.random.default_rng(5).integers(1, 2**63, 2 * BINS + ROWS, dtype=np.uint64) | np.uint64(1)
+SEEDS = np.random.default_rng(5).integers(1, 2**63, 2 * BINS + 8, dtype=np.uint64) | np.uint64(1)
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -78,20 +81,28 @@ def sketch(items: np.ndarray) -> np.ndarray:
     return bins
 
 
-def band_keys(bins: np.ndarray) -> np.ndarray:
-    """A 64-bit key for each band, different between bands."""
-    keys = (bins.reshape(BANDS, ROWS) * SEEDS[-ROWS:]).sum(axis=1, dtype=np.uint64) + SEEDS[:BANDS]
+def band_rows(percent: int) -> int:
+    """Bins in a band, the most that find pairs of a similarity of ``percent`` hundredths."""
+    return max((n for n in range(1, BINS + 1) if (1 - (percent / 100) ** n) ** (BINS // n) <= MISSED), default=1)
+
+
+def band_keys(bins: np.ndarray, rows: int) -> np.ndarray:
+    """A 64-bit key for each band of ``rows`` bins, different between bands."""
+    bands = BINS // rows
+    keys = (bins[:bands * rows].reshape(bands, rows) * SEEDS[-rows:]).sum(axis=1, dtype=np.uint64) + SEEDS[:bands]
     keys ^= keys >> SHIFT
     return (keys * MIX).view(np.int64)
 
 
-def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        sets = [shingles(t) for t in batch["text"]]
-        yield pd.DataFrame({
-            "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-            "set_id": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-            "bands": [band_keys(sketch(s)) if len(s) else None for s in sets]})
+def _sketches(rows: int):
+    def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingles(t) for t in batch["text"]]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
+                "set_id": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
+                "bands": [band_keys(sketch(s), rows) if len(s) else None for s in sets]})
+    return sketches
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,7 +158,7 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInPandas(
-        _sketches, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id binary, "
+        _sketches(band_rows(percent)), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id binary, "
                    "bands array<long>"))
     classes = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))

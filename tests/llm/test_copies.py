@@ -43,6 +43,16 @@ def test_sketches_estimate_similarity():
     assert (near_copies.sketch(items[:1]) != near_copies.EMPTY).all()
 
 
+def test_pairs_at_the_wanted_similarity_share_a_band():
+    rng, missed = np.random.default_rng(3), 0
+    rows = near_copies.band_rows(80)
+    for _ in range(2000):
+        items = rng.integers(0, 2**63, 100, dtype=np.uint64)  # 80 of 100 in common
+        a, b = (near_copies.band_keys(near_copies.sketch(s), rows) for s in (items[:90], items[10:]))
+        missed += not (a == b).any()
+    assert missed <= 9 and near_copies.band_rows(85) == 8
+
+
 def made_up_vectors(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(600, 16))
