@@ -125,3 +125,14 @@ def test_replies_are_linked_to_what_they_quote(spark):
     assert found[1, 1] == ("Yes", 0, 0, 1) and found[1, 3] == ("Fine", 1, 0, 2)
     assert found[1, 2] == ("New topic", None, 2, 0) and found[1, 4] == ("Ok", None, 4, 0)
     assert found[1, 5][0] is None and found[None, 0][0] == "Lost"
+
+
+def test_quotations_are_found_when_repeated_or_wrapped_anew(spark):
+    long = "The panels on the north roof give less than we planned. Could you measure them again before Friday?"
+    rows = [(1, 0, "Yes."), (1, 1, "Which day?"), (1, 2, "Yes."), (1, 3, "> Yes.\nGood"), (1, 2500, "> Yes.\nLate"),
+            (2, 0, long), (2, 1, "Hello"), (2, 2, "> The panels on the north roof give less\n> than we planned. Could you measure\n"
+                                                  "> them again before Friday?\nI will"),
+            (3, 0, "First item\nSecond item"), (3, 1, "> Second item\nThis one")]  # made-up messages
+    messages = spark.createDataFrame([(c, t, "user", text) for c, t, text in rows], "conv_id long, turn int, role string, text string")
+    found = {(r["conv_id"], r["turn"]): r["parent_turn"] for r in quotes.link_quotes(messages).collect()}
+    assert found == {(c, t): None for c, t, _ in rows} | {(1, 3): 2, (1, 2500): 2, (2, 2): 0, (3, 1): 0}
