@@ -10,6 +10,9 @@ everything between is kept, short lines included.
 Where a page marks its article or main part, lines outside it count as empty
 too, and any text makes a surge.  Without such a mark a surge takes ``SURGE``
 characters within a window; a page that never has so many keeps all its lines.
+The short lines around the text, such as headline, byline and a closing list, belong
+to it as far as its container reaches and no menu, footer or the like comes between.
+The container is the innermost one that holds the text and the main heading before it.
 A null or empty page gives an empty text.
 """
 
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,6 +43,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements that hold no article text.
 ASIDE = set("head nav header footer aside form button dialog menu".split())
 MAIN = {"article", "main"}
+#: Elements that hold parts of a page.
+CONTAINERS = {"div", "section", "td", "th", "table", "center"}
 #: Words in a class, id or role that say the same.
 ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
@@ -47,9 +53,19 @@ ASIDE_NAME = re.compile(
     r"widget)(?:$|[\s_-])", re.I)
 
 
-def lines_of(page: str) -> tuple[list[tuple[str, bool]], bool]:
-    """The page's lines, each with whether an article may hold it; and whether the page marks its article."""
-    lines: list[tuple[str, bool]] = []
+class Container:
+    """An element by the lines that it holds, from ``first`` to before ``end`` (None: the page's end)."""
+
+    def __init__(self, name: str, first: int, outer: Container | None):
+        self.name, self.first, self.end, self.outer = name, first, None, outer
+
+
+def lines_of(page: str) -> tuple[list[tuple[str, bool]], bool, list[tuple[Container, int]]]:
+    """The page's lines, each with whether an article may hold it; whether the page marks its article;
+    and each line's container and rank as a heading (0 for none)."""
+    lines: list[tuple[str, bool, bool]] = []
+    places: list[tuple[Container, int]] = []
+    container, unclosed, heading = Container("", 0, None), Counter(), 0
     text: list[str] = []
     inside = 0  # open article or main elements
     marked = False
@@ -60,6 +76,7 @@ def lines_of(page: str) -> tuple[list[tuple[str, bool]], bool]:
         text.clear()
         if line:
             lines.append((line, not aside, inside > 0))
+            places.append((container, heading))
 
     at = 0
     for m in MARKUP.finditer(page):
@@ -92,9 +109,21 @@ def lines_of(page: str) -> tuple[list[tuple[str, bool]], bool]:
             marked = True
         elif not closes and name not in VOID and _is_aside(name, m[4]):
             aside, depth = name, 1
+        elif name in CONTAINERS and not closes:
+            container = Container(name, len(lines), container)
+            unclosed[name] += 1
+        elif name in CONTAINERS and unclosed[name]:
+            found = False
+            while not found:
+                found = container.name == name
+                unclosed[container.name] -= 1
+                container.end = len(lines)
+                container = container.outer
+        elif len(name) == 2 and name[0] == "h" and name[1] in "123456":
+            heading = 0 if closes else int(name[1])
     text.append(page[at:])
     end_line()
-    return [(line, kept and (within or not marked)) for line, kept, within in lines], marked
+    return [(line, kept and (within or not marked)) for line, kept, within in lines], marked, places
 
 
 def _is_aside(name: str, attributes: str) -> bool:
@@ -102,15 +131,35 @@ def _is_aside(name: str, attributes: str) -> bool:
         ASIDE_NAME.search("".join(v)) for v in NAMED.findall(attributes))
 
 
+def _with_surroundings(lengths: list[int], start: int, end: int, places: list[tuple[Container, int]]) -> tuple[int, int]:
+    """The range of lines from ``start`` to before ``end``, with the short ones around it that belong to the text."""
+    longest = lambda i: max(range(i, min(i + WINDOW, len(lengths))), key=lengths.__getitem__)
+    first, last = longest(start), longest(end - WINDOW)
+    low, high = first, last + 1
+    while low and lengths[low - 1]:
+        low -= 1
+    while high < len(lengths) and lengths[high]:
+        high += 1
+    headings = [(places[i][1], -i) for i in range(low, first) if places[i][1]]
+    top = -min(headings)[1] if headings else first
+    container = places[first][0]
+    while container.outer and (container.first > top or container.end is not None and container.end <= last):
+        container = container.outer
+    return min(start, max(low, container.first)), max(end, high if container.end is None else min(high, container.end))
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by line feeds."""
-    lines, marked = lines_of(page or "")
+    lines, marked, places = lines_of(page or "")
     lengths = [len(line) * kept for line, kept in lines]
     sums = [sum(lengths[i:i + WINDOW]) for i in range(len(lengths))]
     least = 1 if marked else SURGE
     surges = [i for i, n in enumerate(sums) if n >= least]
     if surges:
-        lines = lines[surges[0]:surges[-1] + WINDOW]
+        start, end = surges[0], surges[-1] + WINDOW
+        if not marked:
+            start, end = _with_surroundings(lengths, start, end, places)
+        lines = lines[start:end]
     return "\n".join(line for line, kept in lines if kept)
 
 

@@ -76,6 +76,19 @@ def test_main_text_of_pages():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p><!-- x") == ""
 
 
+def test_short_lines_around_unmarked_text_are_kept():
+    head, items = ["A headline of thirty characters", "By Ada Lovelace", "1 March 2026"], ["One", "Two", "Three", "Four", "Five"]
+    text = ("word " * 40).strip()
+    menu = "".join(f"<p>Link {n}" for n in range(9))
+    listed = "<ul>" + "".join(f"<li>{i}</li>" for i in items) + "</ul>"
+    want = "\n".join([*head, text, *items])
+    top = f"<h1>{head[0]}</h1><p>{head[1]}</p><p>{head[2]}</p>"
+    for page in (f"<nav>Menu</nav>{top}<p>{text}</p>{listed}<footer>Foot</footer>",
+                 f"<table><tr><td>{menu}</td><td>{top}<p>{text}</p>{listed}</td><td>{menu}</td></table>",
+                 f"<div>{menu}</div><div>{top}<div><p>{text}</p>{listed}</div></div><div>{menu}</div>"):
+        assert page_text.main_text(page) == want
+
+
 def test_base_scores_and_gain_of_the_language_model(spark, sf01, odd_docs):
     docs = table(spark, sf01, "documents").select("doc_id", "text").unionByName(odd_docs.where("doc_id < 3").select(
         (F.col("doc_id") - 10).alias("doc_id"), "text"))
