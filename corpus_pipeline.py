@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters, whose language the model can tell; ``lang`` becomes what it says."""
+    """Documents with letters; ``lang`` becomes the likeliest of the learned languages."""
     found = language.with_language(docs, language.learn_languages(docs))
     return found.where(F.col("language.lang_pred") != language.UNKNOWN).withColumn(
         "lang", F.col("language.lang_pred")).select(docs.columns)
