@@ -7,6 +7,11 @@ bounded number of those after it, by the cosine of the original vectors.  Equal
 keys are ordered by chance.  Passes use different directions, and the pairs
 found in any of them are united.
 
+The number of passes grows with the table.  Then a random block of vectors is compared
+with all others.  If too many of them have a near one outside their group, as in a dense
+topic, more passes and another block follow.  Pairs that a block shows are kept, so once
+every vector has been in a block, as in a small table at once, the groups are exact.
+
 How many vectors a vector is linked with directly is counted within its group.
 Those near enough to the group's first vector must all be near enough to each
 other, as the angles add up at most, so a large group of copies is counted
@@ -18,6 +23,7 @@ numbers are linked with nothing; a null id too.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +35,10 @@ from landfall.llm.tables import stored
 from landfall.llm.vectors import matrix, usable
 
 PASSES, DIRECTIONS, NEIGHBOURS = 24, 32, 64
+#: Share of evenly spread pairs at the least cosine that the first passes may miss.
+MISSED = 0.001
+#: Vectors of a block that is compared with all, and the share of them whose near ones must all be in their group.
+SAMPLE, RECALL = 2000, 0.99
 #: Vectors that one counting task holds on either side.
 BLOCK = 1000
 
@@ -38,15 +48,25 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        if batch.empty:
-            continue
-        x = matrix(batch["vector"])
-        rng = np.random.default_rng(8)
-        for turn in range(PASSES):
-            signs = x @ rng.normal(size=(x.shape[1], DIRECTIONS)) > 0
-            yield batch.assign(turn=turn, key=signs @ (1 << np.arange(DIRECTIONS)[::-1]))
+def passes_for(n: int, least: float) -> int:
+    """Passes that a table of ``n`` vectors begins with."""
+    # Two vectors stand close enough if they agree in the signs that part the table into runs of neighbours.
+    signs = math.log2(max(n / NEIGHBOURS, 1))
+    met = (1 - math.acos(least) / math.pi) ** signs
+    return max(PASSES, math.ceil(math.log(MISSED) / math.log1p(-met))) if met < 1 else PASSES
+
+
+def _keys(turns: range):
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            x = matrix(batch["vector"])
+            for turn in turns:
+                signs = x @ np.random.default_rng([8, turn]).normal(size=(x.shape[1], DIRECTIONS)) > 0
+                yield batch.assign(turn=turn, key=signs @ (1 << np.arange(DIRECTIONS)[::-1]))
+
+    return keys
 
 
 def _near(least: float):
@@ -82,6 +102,54 @@ def _near(least: float):
     return chain
 
 
+def _beside(block, least: float):
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """For each vector of the block, one near vector of every group, and whether that isn't its own group."""
+        ids, parts, x = block.value
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK):
+                rows = batch.iloc[at:at + BLOCK]
+                others, groups = rows["id"].to_numpy(), rows["component"].to_numpy()
+                a, b = np.nonzero((x @ _units(rows["vector"]).T >= least) & (ids[:, None] != others))
+                yield pd.DataFrame({"a": ids[a], "b": others[b], "group": groups[b], "apart": parts[a] != groups[b]}
+                                   ).drop_duplicates(["a", "group"]).drop(columns="group")
+
+    return compare
+
+
+def _groups(rows: DataFrame, least: float) -> DataFrame:
+    """``id`` and ``component`` of the vectors that are linked with others."""
+    kind = rows.schema["vector"].dataType.simpleString()
+    n = rows.count()
+    links, done, passes = rows.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), 0, passes_for(n, least)
+    blocks = math.ceil(n / SAMPLE)
+    for block in range(blocks):
+        while done < passes:
+            turns = range(done, min(done + PASSES, passes))
+            keyed = rows.mapInPandas(_keys(turns), f"id long, vector {kind}, turn int, key long").withColumn(
+                "tie", F.xxhash64("turn", "id"))
+            ordered = keyed.repartitionByRange("turn", "key", "tie").sortWithinPartitions("turn", "key", "tie")
+            links = links.unionByName(stored(ordered.mapInPandas(_near(least), "a long, b long").distinct()))
+            done = turns.stop
+        groups = components(links)
+        told = rows.join(groups, "id", "left").select("id", "vector", F.coalesce("component", "id").alias("component"))
+        chosen = told.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toPandas()
+        if chosen.empty:
+            continue
+        shared = rows.sparkSession.sparkContext.broadcast(
+            (chosen["id"].to_numpy(), chosen["component"].to_numpy(), _units(chosen["vector"])))
+        found = stored(told.mapInPandas(_beside(shared, least), "a long, b long, apart boolean"))
+        linked, missed = found.groupBy("a").agg(F.max("apart").alias("apart")).agg(F.count("*"), F.count_if("apart")).first()
+        if not missed:
+            return groups
+        links = groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(
+            found.where("apart").select("a", "b"))
+        if missed <= (1 - RECALL) * linked:
+            break
+        passes += PASSES
+    return components(links)
+
+
 def _count(least: float):
     def count(group: pd.DataFrame) -> pd.DataFrame:
         """Links of vectors outside the core with all others, counted for both ends."""
@@ -100,11 +168,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id", ve
     (the smallest id reachable over links) and ``kept`` (whether that is its own).
     """
     rows = stored(usable(vectors, key, vector))
-    kind = rows.schema["vector"].dataType.simpleString()
-    passes = rows.mapInPandas(_keys, f"id long, vector {kind}, turn int, key long")
-    tie = F.xxhash64("turn", "id")
-    ordered = passes.withColumn("tie", tie).repartitionByRange("turn", "key", "tie").sortWithinPartitions("turn", "key", "tie")
-    groups = components(ordered.mapInPandas(_near(least), "a long, b long").distinct())
+    groups = _groups(rows, least)
 
     members = groups.join(rows, "id")
     centres = members.where("id = component").select("component", F.col("vector").alias("centre"))

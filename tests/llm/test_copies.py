@@ -75,6 +75,21 @@ def test_near_vectors_match_all_pairs(spark):
     assert vector_copies.near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_near_vectors_within_a_dense_topic(spark):
+    rng = np.random.default_rng(4)
+    away = rng.normal(size=(5000, 64)) / 8
+    away[4500:] = 0.6 * away[:500] + 0.8 * away[4500:]
+    x = away * 0.1 ** 0.5
+    x[:, 0] += 0.9 ** 0.5  # any two have a cosine of about 0.9, planted pairs 0.96
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    least = 0.95
+    group = {r["vec_id"]: r["component_id"] for r in vector_copies.near_vectors(vectors, least).collect()}
+    pairs = [(i, i + 4500) for i in range(500) if x[i] @ x[i + 4500] >= least]
+    assert len(pairs) > 300 and sum(group[a] == group[b] for a, b in pairs) >= 0.99 * len(pairs)
+    assert vector_copies.passes_for(1_000_000, 0.9) > vector_copies.passes_for(2000, 0.9)
+
+
 def test_search_finds_the_nearest(spark, sf01):
     vectors = table(spark, sf01, "embeddings")
     data = {r["vec_id"]: np.array(r["embedding"], float) for r in vectors.collect()}
