@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from landfall.llm import (byte_pair, hamming_search, interpolation, language, mixing, near_copies, page_text, toxicity,
-                          vector_copies)
+from landfall.llm import (alignment, byte_pair, divergence, hamming_search, interpolation, language, mixing, near_copies,
+                          page_text, personal_data, toxicity, vector_copies)
 from landfall.llm.tables import fold, table
 
 
@@ -57,3 +57,18 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of their decoded bytes."""
     return byte_pair.encode_documents(table(spark, folder, "documents"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source stray from those of its language and of the other sources."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document."""
+    return alignment.aligned_documents(table(spark, folder, "documents"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The places of e-mail and IP addresses, card and phone numbers in every document."""
+    return personal_data.document_identifiers(table(spark, folder, "documents"))
