@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from landfall.plans import brokers, collections, readings, sales
+from landfall.plans import baskets, brokers, collections, readings, sales
 from tests.helpers import assert_same, duck, sql_rows
 
 CASES = [
@@ -48,6 +48,7 @@ CASES = [
     (sales.sales_customer_rank_in_region, sales.CUSTOMER_RANK_IN_REGION_SQL),
     (sales.sales_by_catalog_category, sales.SALES_BY_CATALOG_CATEGORY_SQL),
     (sales.sales_unmatched_products, sales.UNMATCHED_PRODUCTS_SQL),
+    (baskets.products_bought_together, baskets.PRODUCT_PAIRS_SQL),
 ]
 
 
