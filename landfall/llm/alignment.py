@@ -45,7 +45,7 @@ import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
 from landfall.llm.byte_pair import SPLIT
-from landfall.llm.tables import REMEMBERED, stored
+from landfall.llm.tables import REMEMBERED, Remembered, stored
 
 #: The byte-level vocabulary as merge ranks, and the piece vocabulary.
 BYTES_FILE, PIECES_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
@@ -95,16 +95,13 @@ def pack(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-def close(a: list[int], b: list[int]) -> tuple[str, list[int], list[int]]:
+def close(a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, bytes, bytes]:
     """The text, the links and their numbers of a group of the tokens ``a`` and ``b``."""
     text = f"{','.join(map(str, a))}|{','.join(map(str, b))}"
-    if len(a) * len(b) < 64:
-        links = [x * PIECES + y for x in a for y in b]
-        return text, links, [1] * len(links)
     # A long group repeats few tokens, so its links are counted rather than listed.
     many_a, many_b = Counter(a), Counter(b)
-    return (text, [x * PIECES + y for x in many_a for y in many_b],
-            [m * n for m in many_a.values() for n in many_b.values()])
+    return (text, pack([x * PIECES + y for x in many_a for y in many_b]),
+            array("q", [m * n for m in many_a.values() for n in many_b.values()]).tobytes())
 
 
 def join(left: Fragment, right: Fragment) -> Fragment:
@@ -117,9 +114,8 @@ def join(left: Fragment, right: Fragment) -> Fragment:
         return left._replace(suffix_a=between[0], suffix_b=between[1], **total)
     groups, links, times = [left.groups, right.groups], b"", b""
     if between[0]:
-        text, found, often = close(*(memoryview(ids).cast("I").tolist() for ids in between))
+        text, links, times = close(*(tuple(memoryview(ids).cast("I")) for ids in between))
         groups.insert(1, text)
-        links, times = pack(found), array("q", often).tobytes()
     return Fragment(
         left.prefix_a, left.prefix_b, True, left.n_groups + right.n_groups + len(groups) - 2,
         ";".join(filter(None, groups)), left.links + links + right.links, left.times + times + right.times,
@@ -144,6 +140,7 @@ class Aligner:
         self.tokens_b = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
                          for i, name in enumerate(names)]
         self.known: dict[str, Fragment] = {}
+        self.groups = Remembered(lambda tokens: close(*tokens))
 
     def encode(self, words: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Ids of every word with a space before it, in both vocabularies."""
@@ -154,7 +151,7 @@ class Aligner:
         tokens_a, tokens_b = [self.tokens_a[i] for i in a], [self.tokens_b[i] for i in b]
         if not b"".join(tokens_a) == b"".join(tokens_b) == b" " + word.encode():
             return Fragment(closed=True, exact=False)
-        texts, links, times = [], [], []
+        found = []
         i = j = 0
         while i < len(a):
             first_a, first_b = i, j
@@ -167,16 +164,14 @@ class Aligner:
                 else:
                     ahead -= len(tokens_b[j])
                     j += 1
-            text, found, often = close(a[first_a:i], b[first_b:j])
-            texts.append(text)
-            links += found
-            times += often
-        return Fragment(closed=True, n_groups=len(texts), groups=";".join(texts), links=pack(links),
-                        times=array("q", times).tobytes(), n_a=len(a), n_b=len(b))
+            found.append(self.groups[tuple(a[first_a:i]), tuple(b[first_b:j])])
+        groups, links, times = zip(*found)
+        return Fragment(closed=True, n_groups=len(found), groups=";".join(groups), links=b"".join(links),
+                        times=b"".join(times), n_a=len(a), n_b=len(b))
 
     def learn(self, texts: list[list[str]]) -> None:
         """Align those words of ``texts`` that aren't remembered."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > 3 * REMEMBERED:
             self.known.clear()
         new = list(set().union(*texts) - self.known.keys())
         self.known.update((w, self.align(w, a, b)) for w, (a, b) in zip(new, self.encode(new)))
