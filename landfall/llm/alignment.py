@@ -171,7 +171,7 @@ class Aligner:
 
     def learn(self, texts: list[list[str]]) -> None:
         """Align those words of ``texts`` that aren't remembered."""
-        if len(self.known) > 3 * REMEMBERED:
+        if len(self.known) > 2 * REMEMBERED:
             self.known.clear()
         new = list(set().union(*texts) - self.known.keys())
         self.known.update((w, self.align(w, a, b)) for w, (a, b) in zip(new, self.encode(new)))
