@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.days import parse_day, stamp_day, utc_day
-from landfall.functions.decode import flatten_location, text_of
+from landfall.functions.decode import expand_struct, flatten_location, parse_json, text_of
 from landfall.operators.changes import VersionedTable
 from landfall.plans.readings import LATEST_COLUMNS, TOPIC, decode, latest_per_device
 from landfall.schemas import FLAT_READING_COLUMNS, READING
 from landfall.session import work_dir
+from landfall.sinks.topic import stream_to_topic
 from landfall.sources.topic import TopicSource, read_topic_stream
 from landfall.streaming.sinks import stream_to_files, stream_to_json, stream_to_parquet
 from landfall.streaming.stateful import (drop_retries, hourly_counts_stream, payload_quality_stream,
@@ -198,3 +199,30 @@ def stream_late_reading_quarantine(spark: SparkSession, data_dir: str, root: str
              .select("partition", "offset", "device_id", F.lit(name).alias("sink"))
              for name in ("main", "late")]
     return parts[0].unionByName(parts[1])
+
+
+# ---------------------------------------------------------------- publishing
+
+def start_publishing(spark: SparkSession, source: TopicSource, root: str, servers: str | None = None) -> StreamingQuery:
+    """Publish every reading of a stream as it arrives, as a keyless JSON record for ``iot_data``.
+
+    Records go to Kafka at ``servers``, else to the file spool ``root/records``.  Progress lives in
+    ``root/checkpoints/publish``.
+    """
+    root = root.rstrip("/")
+    sent = _nested(decoded_stream(spark, source, "earliest").where(F.col("device_id").isNotNull())).drop("dt")
+    return stream_to_topic(sent, TOPIC, f"{root}/checkpoints/publish", servers, None if servers else f"{root}/records")
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The records of a file spool, with their values parsed back into readings."""
+    records = spark.read.schema("key binary, value string, topic string").parquet(f"{root.rstrip('/')}/records")
+    sent = ["key", "topic"]
+    return flatten_location(expand_struct(parse_json(records, READING, "value", keep=sent), keep=sent))
+
+
+def stream_publish_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the archived topic's readings as a stream; return the records, parsed back."""
+    root = root or work_dir(spark, "stream_publish_readings")
+    _run_until_idle(start_publishing(spark, topic_stream_source(data_dir), root))
+    return read_published(spark, root)
