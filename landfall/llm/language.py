@@ -19,6 +19,7 @@ labelled.  A label that is null teaches nothing.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,7 +36,9 @@ UNKNOWN = "und"
 ROUNDS = 2
 #: Letters of a long run that are scored together, so that products stay above the smallest double.
 STRETCH = 12
-WORD = re.compile(r"[^\W\d_]{1,%d}" % STRETCH)
+#: Signs such as ½ and ², which count as word characters but are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+WORD = re.compile(r"[^\W\d_%s]{1,%d}" % (NUMBER_SIGNS, STRETCH))
 #: Texts whose new words are scored in one go.
 TOGETHER = 500
 #: Count that every piece has in every language beforehand.

@@ -43,6 +43,10 @@ def test_languages_of_held_out_documents(spark, sf01, odd_docs):
     assert language.document_languages(odd_docs.limit(0)).count() == 0
 
 
+def test_signs_for_numbers_are_no_letters():
+    assert language.WORD.findall("½ ² x² Ⅷ 一 ß 12_a") == ["x", "一", "ß", "a"]
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces = [" ", "a", "b", "ab", " a"]
     lattice = language.Pieces(pieces).lattice(["ab", "b"])
