@@ -26,7 +26,6 @@ of their own.
 
 from __future__ import annotations
 
-import gc
 import hashlib
 import os
 import re
@@ -45,7 +44,7 @@ import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
 from landfall.llm.byte_pair import SPLIT
-from landfall.llm.tables import REMEMBERED, Remembered, stored
+from landfall.llm.tables import REMEMBERED, Remembered, release_memory, stored
 
 #: The byte-level vocabulary as merge ranks, and the piece vocabulary.
 BYTES_FILE, PIECES_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
@@ -298,7 +297,7 @@ def alignments(docs: DataFrame, folder: str | None = None, part: int = PART) ->
                 found = pd.DataFrame([_result(aligner.inner(words)) for words in texts], columns=_names(ALIGNED))
                 yield found.assign(doc_id=some["doc_id"].to_numpy())
         del aligner
-        gc.collect()
+        release_memory()
 
     def align_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(folder)
@@ -309,7 +308,7 @@ def alignments(docs: DataFrame, folder: str | None = None, part: int = PART) ->
                 found = pd.DataFrame([aligner.stretch(*s) for s in zip(texts, some["after"], some["until"])])
                 yield pd.concat([found, some[["row", "doc_id", "part", "parts"]].reset_index(drop=True)], axis=1)
         del aligner
-        gc.collect()
+        release_memory()
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

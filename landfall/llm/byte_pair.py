@@ -16,7 +16,6 @@ layout of training shards.  A null text is encoded as an empty one.
 
 from __future__ import annotations
 
-import gc
 import re
 from array import array
 from collections.abc import Iterator
@@ -26,7 +25,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from landfall.llm.tables import Remembered, merge_ranks
+from landfall.llm.tables import Remembered, merge_ranks, release_memory
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -50,32 +49,45 @@ def merge(piece: bytes, ranks: dict[bytes, int], until: int = 1) -> list[bytes]:
     return parts
 
 
+def merge_cuts(ranks: dict[bytes, int]) -> array:
+    """For each token, the length of the left one of the two parts that merge into it.
+
+    It is 0 for single bytes and -1 for tokens that merging never makes.
+    """
+    cuts = array("h")
+    for token in ranks:
+        halves = merge(token, ranks, until=2)
+        cuts.append(-1 if len(halves) > 2 else len(halves[0]) if len(halves) == 2 else 0)
+    return cuts
+
+
 class Encoder:
     """Encodes texts, remembering the token ids of words and the pairs of tokens that may meet."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], cuts: array | None = None):
         self.ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self.cuts = {token: cut for token, cut in zip(self.ids, cuts or merge_cuts(ranks)) if cut >= 0}
+        self.matches = ahocorasick.Automaton()
+        for token in self.cuts:
+            self.matches.add_word(token, len(token))
+        self.longest = max(map(len, self.cuts))
         self.pieces = regex.compile(SPLIT).findall
         self.inner_space = re.compile(r"\s \s").search
         self.parts = Remembered(self.encode_piece)
-        self.spaced = Remembered(lambda word: self.encode_word(" " + word))
+        self.spaced = Remembered(self.encode_spaced)
         self.agree = Remembered(lambda pair: self.may_follow(*pair))
-        self.matches = ahocorasick.Automaton()
-        # The tokens at either edge of each token while it is built, smallest first, each with the
-        # rank of the merge that absorbs it.
-        self.left_edge: dict[str, list[tuple[str, int]]] = {}
-        self.right_edge: dict[str, list[tuple[str, int]]] = {}
-        for token in sorted(ranks, key=len):
-            halves = merge(token, ranks, until=2)
-            text = token.decode("latin-1")
-            if len(halves) > 2:  # merging never makes this token
-                continue
-            for edges, half in ((self.left_edge, halves[0]), (self.right_edge, halves[-1])):
-                inner = edges[half.decode("latin-1")][:-1] if len(halves) == 2 else []
-                edges[text] = inner + [(half.decode("latin-1"), ranks[token])] * (len(halves) == 2)
-                edges[text].append((text, NEVER))
-            self.matches.add_word(text, len(text))
-        self.longest = max(map(len, self.left_edge))
+        self.left_edge = Remembered(lambda token: self.edge(token, left=True))
+        self.right_edge = Remembered(lambda token: self.edge(token, left=False))
+
+    def edge(self, token: str, left: bool) -> tuple[tuple[str, int], ...]:
+        """The parts at one edge of a token while it is built, smallest first, each with the rank of the
+        merge that absorbs it."""
+        found = [(token, NEVER)]
+        while cut := self.cuts[token]:
+            rank = self.ids[token]
+            token = token[:cut] if left else token[cut:]
+            found.append((token, rank))
+        return tuple(reversed(found))
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether merging the joined bytes of two tokens gives the two tokens back.
@@ -99,21 +111,22 @@ class Encoder:
                 j += 1
 
     def backtrack(self, text: str) -> list[str]:
-        longest, size_at = self.longest, self.matches.longest_prefix
-        dead = bytearray(len(text) + 1)
+        longest, size_at, known, agree = self.longest, self.matches.longest_prefix, self.cuts, self.agree
+        dead: set[int] = set()
         tokens: list[str] = []
-        at, last, size = 0, "", size_at(text[:longest])
-        while at < len(text):
+        at, last, size, end = 0, "", size_at(text[:longest]), len(text)
+        while at < end:
             while size:
-                token = text[at:at + size]
-                if token in self.left_edge and not dead[at + size] and (not last or self.agree[last, token]):
+                after = at + size
+                token = text[at:after]
+                if token in known and after not in dead and (not last or agree[last, token]):
                     tokens.append(token)
-                    at, last = at + size, token
+                    at, last = after, token
                     size = size_at(text[at:at + longest])
                     break
                 size -= 1
             else:
-                dead[at] = 1
+                dead.add(at)
                 size = len(tokens.pop())
                 at -= size
                 size -= 1
@@ -121,13 +134,19 @@ class Encoder:
         return tokens
 
     def encode_piece(self, piece: str) -> bytes:
-        text = piece.encode("utf-8").decode("latin-1")
+        text = piece if piece.isascii() else piece.encode("utf-8").decode("latin-1")
         tokens = [text] if text in self.ids else self.backtrack(text)
         return array("I", map(self.ids.__getitem__, tokens)).tobytes()
 
     def encode_word(self, word: str) -> bytes:
         return b"".join(map(self.parts.__getitem__, self.pieces(word)))
 
+    def encode_spaced(self, word: str) -> bytes:
+        """Packed token ids of a space and the word after it."""
+        if word.isascii() and word.isalpha():  # the split pattern leaves it whole
+            return self.parts[" " + word]
+        return self.encode_word(" " + word)
+
     def encode(self, text: str | None) -> bytes:
         """Packed token ids.
 
@@ -157,11 +176,12 @@ def with_token_ids(df: DataFrame, text: str = "text", ids: str = "token_ids", de
     ``decoded`` names a further column for the bytes that the ids stand for.  They are decoded in
     the same pass over the texts, so that a task needs a single Python worker for both.
     """
-    ranks = df.sparkSession.sparkContext.broadcast(merge_ranks(folder))
+    ranks = merge_ranks(folder)
+    shared = df.sparkSession.sparkContext.broadcast((ranks, merge_cuts(ranks)))
 
     @F.pandas_udf("ids binary, decoded binary" if decoded else "ids binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder, tokens = Encoder(ranks.value), _tokens(ranks.value)
+        encoder, tokens = Encoder(*shared.value), _tokens(shared.value[0])
         for batch in batches:
             # Results leave in small parts, as those of a whole batch can take more memory than its texts.
             for at in range(0, len(batch), TOGETHER):
@@ -171,7 +191,7 @@ def with_token_ids(df: DataFrame, text: str = "text", ids: str = "token_ids", de
                 yield found
         # The encoder and what it remembers refer to each other, and an idle worker would keep them.
         del encoder
-        gc.collect()
+        release_memory()
 
     found = encode(F.col(text))
     return df.withColumns({ids: found["ids"]} | ({decoded: found["decoded"]} if decoded else {}))

@@ -30,7 +30,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from landfall.llm.tables import REMEMBERED, fold, merge_ranks, stored
+from landfall.llm.tables import REMEMBERED, fold, merge_ranks, release_memory, stored
 
 UNKNOWN = "und"
 ROUNDS = 2
@@ -146,6 +146,8 @@ def learn_languages(labelled: DataFrame, sample: int = 3000, folder: str | None
                         known.chance[:, known.languages.index(lang)], part["n"].to_numpy(float))
                     at = np.flatnonzero(n)
                     yield pd.DataFrame({"lang": lang, "piece": at, "n": n[at]})
+            del pieces
+            release_memory()
 
         counts = np.full(chance.shape, PRIOR)
         for r in (words.mapInPandas(expect, "lang string, piece long, n double")
@@ -189,7 +191,7 @@ class TextScores:
         used = set().union(*chunks)
         new = used - self.rows.keys()
         if new:
-            if len(self.rows) > 4 * REMEMBERED:
+            if len(self.rows) > 2 * REMEMBERED:
                 self.forget()
                 new = used - self.rows.keys()
             self.learn(list(new))
@@ -198,8 +200,8 @@ class TextScores:
         return np.add.reduceat(self.scores[rows], np.cumsum(sizes) - sizes)
 
 
-def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``df`` with a column ``language``: a struct of ``lang_pred`` and ``score`` (its posterior probability)."""
+def with_language(df: DataFrame, model: LanguageModel, text: str = "text", out: str = "language") -> DataFrame:
+    """``df`` with a column ``out``: a struct of ``lang_pred`` and ``score`` (its posterior probability)."""
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -215,8 +217,10 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> Da
                     best = int(np.argmax(logs))
                     found.append((languages[best], float(1 / np.exp(np.array(logs) - logs[best]).sum())))
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
+        del scores
+        release_memory()
 
-    return df.withColumn("language", identify(F.col(text)))
+    return df.withColumn(out, identify(F.col(text)))
 
 
 def document_languages(docs: DataFrame, folder: str | None = None) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 from base64 import b64decode
 from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from landfall.session import shared_root
@@ -43,6 +46,15 @@ def merge_ranks(folder: str | None = None) -> dict[bytes, int]:
         return {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def release_memory() -> None:
+    """Give the memory that a finished task left free back to the system, as its Python worker lives on."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 class Remembered(dict):
     """Results of a function by argument.
 
