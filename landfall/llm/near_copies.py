@@ -19,8 +19,8 @@ bucket of thousands of copies costs a comparison for each, not for each pair.
 Large buckets are compared in blocks.
 
 A text with fewer than five words is one element.  Null texts and those without
-words have an empty set and are linked with nothing.  A row with a null id joins
-equal sets, but lends its own set to no comparison.
+words have an empty set and are linked with nothing.  Rows with a null id are compared like
+all others; where no row of a group has an id, its ``component_id`` is null and all are kept.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from landfall.llm.graph import components
-from landfall.llm.tables import stored
+from landfall.llm.tables import release_memory, stored
 
 WORDS = 5
 BINS = 200
@@ -41,6 +41,8 @@ BINS = 200
 MISSED = 0.002
 #: Sets of a bucket that one comparison task holds on either side.
 BLOCK = 500
+#: Texts whose sets a worker holds at once.
+TOGETHER = 1000
 
 MIX, SHIFT, LOW = np.uint64(0x9E3779B97F4A7C15), np.uint64(32), np.uint64(0xFFFFFFFF)
 SEEDS = np.random.default_rng(5).integers(1, 2**63, 2 * BINS + 8, dtype=np.uint64) | np.uint64(1)
@@ -94,21 +96,29 @@ def band_keys(bins: np.ndarray, rows: int) -> np.ndarray:
     return (keys * MIX).view(np.int64)
 
 
+def _small(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in small parts; what they took is given back at the end."""
+    for batch in batches:
+        for at in range(0, len(batch), TOGETHER):
+            yield batch.iloc[at:at + TOGETHER]
+    release_memory()
+
+
 def _sketches(rows: int):
     def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _small(batches):
             sets = [shingles(t) for t in batch["text"]]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
+                "doc_id": batch["doc_id"], "row_key": batch["row_key"], "n_shingles": [len(s) for s in sets],
                 "set_id": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                 "bands": [band_keys(sketch(s), rows) if len(s) else None for s in sets]})
     return sketches
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in _small(batches):
         items = [shingles(t).tobytes() for t in batch["text"]]
-        # Rows that share an id may differ in text.
+        # Different rows may, very rarely, share a key.
         own = [xxhash.xxh3_128_digest(s) == bytes(k) for s, k in zip(items, batch["set_id"])]
         yield pd.DataFrame({"set_id": batch["set_id"], "items": items})[own]
 
@@ -156,10 +166,10 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id reachable over links) and ``kept`` (whether that is its own).
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     sketches = stored(docs.mapInPandas(
-        _sketches(band_rows(percent)), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id binary, "
-                   "bands array<long>"))
+        _sketches(band_rows(percent)), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, n_shingles long, "
+                                       "set_id binary, bands array<long>"))
     classes = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
     in_bands = stored(classes.select("set_id", F.explode("bands").alias("band")))
@@ -170,9 +180,10 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     buckets = buckets.groupBy("leader", "n", "members").agg(F.min("band").alias("band")).select("band", "leader")
     shared = stored(in_bands.join(buckets, "band"))
 
-    some_text = (sketches.select("doc_id", "set_id")
-                 .join(shared.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    sets = stored(docs.join(some_text, "doc_id").mapInPandas(_sets, "set_id binary, items binary"))
+    some_text = (sketches.select("row_key", "set_id")
+                 .join(shared.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("row_key").alias("row_key")))
+    # Repeated rows share a key, but a set is stored once.
+    sets = stored(docs.join(some_text, "row_key").mapInPandas(_sets, "set_id binary, items binary").dropDuplicates(["set_id"]))
 
     pairs = shared.where("set_id <> leader").select("leader", "set_id").distinct()
     stars = pairs.select(F.col("leader").alias("group"), "set_id", F.lit(False).alias("probe")).unionByName(
@@ -197,6 +208,6 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
         "component", F.coalesce("component", "set_id"))
     firsts = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_set = named.join(firsts, "component").select("set_id", "component_id")
-    return sketches.drop("bands").join(by_set, "set_id", "left").select(
+    return sketches.drop("bands", "row_key").join(by_set, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -35,6 +35,17 @@ def test_near_copies_match_all_pairs(spark, sf01):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_null_ids_are_compared(spark):
+    words = [f"w{i}" for i in range(200)]
+    near = " ".join([*words[:-1], "end"])
+    rows = [(1, " ".join(words))] * 50 + [(1, "another text under the same id")] + [(None, near), (None, "all alone here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_copies.near_copies(docs, 85).collect()
+    assert len(got) == len(rows)
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in got) == [
+        (0, 0, True), (0, 1, False)] + [(1, 1, True)] * 51
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     items = rng.integers(0, 2**63, 1500, dtype=np.uint64)
