@@ -4,8 +4,8 @@ The tree's levels are columns of the documents, such as domain, language and
 source.  The whole budget of tokens starts at the root and is handed down level
 by level: a node shares its budget among its children by weight, no child gets
 more than its documents can give in ``epochs`` passes, and what a short child
-cannot use goes to its siblings.  A node's limit is the sum of its children's,
-so a shortage reaches the siblings of an ancestor only when its whole branch is
+cannot use goes to its siblings.  A node's limit is the sum of those of its children
+that have a weight, so a shortage reaches the siblings of an ancestor only when its whole branch is
 exhausted.
 
 A leaf reads its documents in epochs, each in its own seeded order, and stops
@@ -45,13 +45,18 @@ def share_budgets(leaves: DataFrame, levels: list[str], weight: dict[str, str],
     A level's weight is an SQL expression over the levels down to it and the branch's ``tokens``;
     without one, siblings weigh the same.  Nodes whose weight isn't positive get nothing.
     """
-    budgets = leaves.agg((F.sum("tokens") * total).alias("budget")).select(F.lit("{}").alias("parent"), "budget")
-    for depth in range(1, len(levels) + 1):
+    # From the leaves upwards, as a child without weight adds nothing to its parent's limit.
+    below, tree = leaves.withColumn("most", (F.col("tokens") * epochs).cast("double")), []
+    for depth in range(len(levels), 0, -1):
         path = levels[:depth]
-        nodes = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens")).select(
-            _branch(path[:-1]).alias("parent"), _branch(path).alias("branch"),
-            (F.col("tokens") * epochs).cast("double").alias("most"),
-            F.expr(weight.get(path[-1], "1")).cast("double").alias("weight")).where("weight > 0")
+        below = below.groupBy(*path).agg(F.sum("tokens").alias("tokens"), F.sum("most").alias("most")).withColumn(
+            "weight", F.expr(weight.get(path[-1], "1")).cast("double"))
+        tree.append(below.select(_branch(path[:-1]).alias("parent"), _branch(path).alias("branch"), "most", "weight")
+                    .where("weight > 0 AND most > 0"))
+        below = below.withColumn("most", F.when(F.col("weight") > 0, F.col("most")).otherwise(0.0))
+
+    budgets = leaves.agg((F.sum("tokens") * total).alias("budget")).select(F.lit("{}").alias("parent"), "budget")
+    for nodes in reversed(tree):
         siblings = Window.partitionBy("parent")
         # In the order in which a growing budget exhausts them.
         earlier = siblings.orderBy(F.col("most") / F.col("weight"), "branch").rowsBetween(

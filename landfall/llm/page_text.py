@@ -13,6 +13,8 @@ characters within a window; a page that never has so many keeps all its lines.
 The short lines around the text, such as headline, byline and a closing list, belong
 to it as far as its container reaches and no menu, footer or the like comes between.
 The container is the innermost one that holds the text and the main heading before it.
+An element whose name promises no article text is kept all the same if it wraps the page:
+it then holds the main heading and most of the text.
 A null or empty page gives an empty text.
 """
 
@@ -20,7 +22,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -51,6 +54,32 @@ ASIDE_NAME = re.compile(
     r"disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification|popup|promo\w*|"
     r"related|replies|responses|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|"
     r"widget)(?:$|[\s_-])", re.I)
+#: Names that tell what a block has or lacks, not what it is.
+STATE_NAME = re.compile(r"(?<!\S)(?:has|no|not|with|without)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled)(?!\S)", re.I)
+
+
+class Extents:
+    """Where the elements of a page end and how much text they hold, by their tags' places in ``tags``."""
+
+    def __init__(self, tags: list[re.Match]):
+        self.ends: dict[int, int] = {}
+        self.written, self.headings = [0], []
+        opened, at = defaultdict(list), 0
+        for i, m in enumerate(tags):
+            self.written.append(self.written[-1] + m.start() - at)
+            at = m.end()
+            name = (m[3] or "").lower()
+            if name and not m[2]:
+                opened[name].append(i)
+                if name == "h1":
+                    self.headings.append(i)
+            elif opened[name]:
+                self.ends[opened[name].pop()] = i
+
+    def wraps_page(self, i: int) -> bool:
+        end = self.ends.get(i, i)
+        return (bisect(self.headings, end) > bisect(self.headings, i)
+                and 2 * (self.written[end + 1] - self.written[i + 1]) > self.written[-1])
 
 
 class Container:
@@ -69,7 +98,10 @@ def lines_of(page: str) -> tuple[list[tuple[str, bool]], bool, list[tuple[Contai
     text: list[str] = []
     inside = 0  # open article or main elements
     marked = False
-    aside, depth = "", 0  # the outermost element without article text, and how many of its kind are open
+    # The outermost element without article text, how many of its kind are open, and whether it is ever closed.
+    aside, depth, closed = "", 0, True
+    tags = list(MARKUP.finditer(page))
+    extents = Extents(tags)
 
     def end_line() -> None:
         line = " ".join(html.unescape("".join(text)).split())
@@ -79,7 +111,7 @@ def lines_of(page: str) -> tuple[list[tuple[str, bool]], bool, list[tuple[Contai
             places.append((container, heading))
 
     at = 0
-    for m in MARKUP.finditer(page):
+    for i, m in enumerate(tags):
         text.append(page[at:m.start()])
         at = m.end()
         name = (m[3] or "").lower()
@@ -91,7 +123,7 @@ def lines_of(page: str) -> tuple[list[tuple[str, bool]], bool, list[tuple[Contai
             if m[2] or name in VOID or not _is_aside(name, m[4]):
                 continue
         closes = bool(m[2])
-        if name in MAIN and not closes and depth and not inside:
+        if name in MAIN and not closes and depth and not closed and not inside:
             end_line()
             aside, depth = "", 0  # an element left open before the article
         if aside:
@@ -104,11 +136,11 @@ def lines_of(page: str) -> tuple[list[tuple[str, bool]], bool, list[tuple[Contai
                 end_line()
             continue
         end_line()
-        if name in MAIN:
+        if not closes and name not in VOID and _is_aside(name, m[4]) and not extents.wraps_page(i):
+            aside, depth, closed = name, 1, i in extents.ends
+        elif name in MAIN:
             inside = max(0, inside - 1) if closes else inside + 1
             marked = True
-        elif not closes and name not in VOID and _is_aside(name, m[4]):
-            aside, depth = name, 1
         elif name in CONTAINERS and not closes:
             container = Container(name, len(lines), container)
             unclosed[name] += 1
@@ -128,7 +160,7 @@ def lines_of(page: str) -> tuple[list[tuple[str, bool]], bool, list[tuple[Contai
 
 def _is_aside(name: str, attributes: str) -> bool:
     return name in ASIDE or name not in ("html", "body") and any(
-        ASIDE_NAME.search("".join(v)) for v in NAMED.findall(attributes))
+        ASIDE_NAME.search(STATE_NAME.sub("", "".join(v))) for v in NAMED.findall(attributes))
 
 
 def _with_surroundings(lengths: list[int], start: int, end: int, places: list[tuple[Container, int]]) -> tuple[int, int]:

@@ -2,8 +2,8 @@
 
 A text becomes a string of word classes: insult, threat, target (whom it is
 about), negation, reporting verb, other word, end of clause.  One small transducer
-each follows the insults and threats, the target, the scope of a negation and
-reported speech.  Composed into a single machine, they read a clause once and
+each follows insults, threats, the scope of a negation and reported speech.  An insult
+is aimed by a target before it; a threat counts only with a target, on either side of it.  Composed into a single machine, they read a clause once and
 name every abusive expression with its setting ("aimed", "negated",
 "reported").  So "you are an idiot" and "he said nobody is an idiot" count
 differently, although both hold the same word.
@@ -31,7 +31,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from landfall.llm.tables import Remembered, fold, stored
+from landfall.llm.tables import Remembered, fold, release_memory, stored
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER, END = "itynro."
 
@@ -53,7 +53,7 @@ WORDS = {
 SCOPE = 3
 #: What an expression adds to a text's log-odds: in itself, then for each setting.
 KINDS = ("insult", "threat", "aimed", "negated", "reported")
-START = np.array([-3.0, 6.0, 2.0, 1.0, -1.5, -1.0])
+START = np.array([-3.0, 6.0, 6.0, 1.0, -1.5, -1.0])
 #: A learned insult follows this many different words in toxic texts, and is so many times as common there.
 CONTEXTS, TIMES = 4, 20
 LETTERS = re.compile(r"[^\W\d_]+(?:'t\b)?")
@@ -71,14 +71,15 @@ class Transducer:
 
 def transducers() -> list[Transducer]:
     """The grammar's parts; each begins a clause in state 0."""
-    abuse = {(0, INSULT): (0, ("insult",)), (0, THREAT): (0, ("threat",))}
-    target = {(0, TARGET): (1, ())} | {(1, c): (1, ("aimed",)) for c in (INSULT, THREAT)}
+    insult = {(0, TARGET): (1, ()), (0, INSULT): (0, ("insult",)), (1, INSULT): (1, ("insult", "aimed"))}
+    # State 1 has seen a target, state 2 a threat that still lacks one.
+    threat = {(0, TARGET): (1, ()), (1, THREAT): (1, ("threat",)), (0, THREAT): (2, ()), (2, TARGET): (1, ("threat",))}
     report = {(0, REPORT): (1, ())} | {(1, c): (1, ("reported",)) for c in (INSULT, THREAT)}
     negation = {(s, NEGATION): (SCOPE, ()) for s in range(SCOPE + 1)}
     for s in range(1, SCOPE + 1):
         negation |= {(s, c): (s - 1, ()) for c in (OTHER, TARGET, REPORT)}
         negation |= {(s, c): (s - 1, ("negated",)) for c in (INSULT, THREAT)}
-    return [Transducer(x) for x in (abuse, target, report, negation)]
+    return [Transducer(x) for x in (insult, threat, report, negation)]
 
 
 def compose(parts: list[Transducer]) -> Transducer:
@@ -129,8 +130,6 @@ class Grammar:
             for clause in classes.split(END):
                 if INSULT in clause or THREAT in clause:
                     total += self.clauses[clause] if len(clause) < 200 else self.match(clause)
-        # A threat counts only where it has a target.
-        total[1] = min(total[1], total[2])
         return np.concatenate([[1.0], np.log1p(total)])
 
 
@@ -188,6 +187,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) ->
         grammar = Grammar(insults)
         for batch in batches:
             yield pd.DataFrame({"x": [grammar.features(t).tolist() for t in batch["text"]], "y": batch["toxic"]})
+        del grammar
+        release_memory()
 
     rows = texts.mapInPandas(features, "x array<double>, y boolean").collect()
     x = np.array([r["x"] for r in rows]).reshape(-1, len(START))
@@ -203,6 +204,8 @@ def with_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", out:
         for texts in batches:
             x = np.array([grammar.features(t) for t in texts]).reshape(-1, len(START))
             yield pd.Series(1 / (1 + np.exp(-x @ model.weights)))
+        del grammar
+        release_memory()
 
     return df.withColumn(out, score(F.col(text)))
 

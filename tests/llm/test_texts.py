@@ -69,6 +69,10 @@ def test_the_grammar_tells_settings_apart():
     assert kinds("It is not trash.")["negated"] == 1
     assert kinds("She wrote: fine. They said that idiot left.")["reported"] == 1
     assert kinds("We kill time.")["threat"] == 0
+    assert kinds("You idiot. We kill time.") == {"insult": 1, "threat": 0, "aimed": 1, "negated": 0, "reported": 0}
+    for threat in ("I will kill you.", "We will hurt them all.", "Ich werde dich töten."):  # made up
+        assert kinds(threat)["threat"] == 1 and kinds(threat)["insult"] == 0
+        assert 1 / (1 + np.exp(-toxicity.Grammar([]).features(threat) @ toxicity.START)) >= toxicity.TOXIC
 
 
 def test_main_text_of_pages():
@@ -80,6 +84,27 @@ def test_main_text_of_pages():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p><!-- x") == ""
 
 
+def test_comments_and_teasers_marked_as_articles_are_left_out():
+    text = "word " * 40
+    main = f"<article><h1>Head</h1><p>{text}</p></article>"
+    want = f"Head\n{text.strip()}"
+    for page in (f"{main}<section class=comments><article class='comment-body'><p>I disagree</p></article></section>",
+                 f"{main}<article class='comment-body'><p>I disagree</p></article>",
+                 f"<aside><article><h2>Also read</h2></article></aside>{main}",
+                 f"<div class='has-sidebar no-comments'>{main}</div>", f"<div class='widget'>{main}</div>",
+                 f"<nav>Menu<div>{main}"):
+        assert page_text.main_text(page) == want, page
+
+
+def test_every_page_has_a_row(spark):
+    rows = [(1, "u", "<p>One", "x"), (1, "u", "<p>One", "x"), (None, None, None, None), (2, "v", "", "x"),
+            (3, "w", "<p>" + "long " * 200_000, "x")]  # made-up pages with a column named like a result
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = sorted((r["page_id"] or 0, r["n_chars"]) for r in page_text.page_texts(pages).collect())
+    assert got == [(0, 0), (1, 3), (1, 3), (2, 0), (3, 999_999)]
+    assert page_text.page_texts(pages.limit(0)).count() == 0
+
+
 def test_short_lines_around_unmarked_text_are_kept():
     head, items = ["A headline of thirty characters", "By Ada Lovelace", "1 March 2026"], ["One", "Two", "Three", "Four", "Five"]
     text = ("word " * 40).strip()
@@ -120,6 +145,13 @@ def test_budgets_go_to_siblings_before_ancestors(spark):
         '{"d":"a","s":"x"}': 10, '{"d":"a","s":"y"}': 89.9, '{"d":"b","s":"z"}': 99.9}
 
 
+def test_sources_without_weight_cost_no_budget(spark):
+    leaves = spark.createDataFrame([("a", "x", 1000), ("a", "y", 4), ("b", "z", 1000)], "d string, s string, tokens long")
+    weight = {"s": "CASE s WHEN 'x' THEN 0 ELSE 1 END"}
+    got = {r["branch"]: r["budget"] for r in mixing.share_budgets(leaves, ["d", "s"], weight, 0.4, 1).collect()}
+    assert {k: round(v, 3) for k, v in got.items()} == {'{"d":"a","s":"y"}': 4, '{"d":"b","s":"z"}': 797.6}
+
+
 def test_mixture_meets_its_budgets(spark, sf01, odd_docs):
     docs = table(spark, sf01, "documents")
     rows = mixing.mix(docs, ["lang"], total=0.9, epochs=3).collect()
