@@ -198,7 +198,7 @@ def score_texts(docs: DataFrame, train: Column, aside: Column) -> DataFrame:
     range_bits = min(64 - KEPT_BITS, math.ceil(math.log2(groups)))
     kind = F.when(~train, SCORED).when(aside, ASIDE).otherwise(TRAIN)
     # Texts set aside have groups of their own, below zero.
-    number = F.pmod(F.xxhash64("doc_id"), F.lit(groups))
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))
     texts = docs.select("doc_id", "text", kind.alias("kind")).withColumn(
         "group", F.when(F.col("kind") == ASIDE, -1 - F.floor(number / 7)).otherwise(number).cast("long"))
     kept = f"{work_dir(docs.sparkSession, 'counts')}/answers"
