@@ -75,6 +75,7 @@ class Encoder:
         self.inner_space = re.compile(r"\s \s").search
         self.parts = Remembered(self.encode_piece)
         self.spaced = Remembered(self.encode_spaced)
+        self.shorter = Remembered(lambda token: self.longest_token(token[:-1]))
         self.agree = Remembered(lambda pair: self.may_follow(*pair))
         self.left_edge = Remembered(lambda token: self.edge(token, left=True))
         self.right_edge = Remembered(lambda token: self.edge(token, left=False))
@@ -110,28 +111,36 @@ class Encoder:
             else:
                 j += 1
 
+    def longest_token(self, text: str) -> str:
+        """The longest token that ``text`` begins with, or an empty string."""
+        return next((text[:size] for size in range(len(text), 0, -1) if text[:size] in self.cuts), "")
+
     def backtrack(self, text: str) -> list[str]:
-        longest, size_at, known, agree = self.longest, self.matches.longest_prefix, self.cuts, self.agree
+        longest, size_at, known, shorter, agree = (self.longest, self.matches.longest_prefix, self.cuts, self.shorter,
+                                                   self.agree)
         dead: set[int] = set()
         tokens: list[str] = []
-        at, last, size, end = 0, "", size_at(text[:longest]), len(text)
-        while at < end:
-            while size:
-                after = at + size
-                token = text[at:after]
-                if token in known and after not in dead and (not last or agree[last, token]):
-                    tokens.append(token)
-                    at, last = after, token
-                    size = size_at(text[at:at + longest])
-                    break
-                size -= 1
+        at, last, end, token = 0, "", len(text), text[:size_at(text[:longest])]
+        if token not in known:  # the trie also matches the beginnings of tokens
+            token = shorter[token]
+        while True:
+            while token and (at + len(token) in dead or last and not agree[last, token]):
+                token = shorter[token]
+            if token:
+                tokens.append(token)
+                at += len(token)
+                if at == end:
+                    return tokens
+                last = token
+                token = text[at:at + size_at(text[at:at + longest])]
+                if token not in known:
+                    token = shorter[token]
             else:
                 dead.add(at)
-                size = len(tokens.pop())
-                at -= size
-                size -= 1
+                token = tokens.pop()
+                at -= len(token)
+                token = shorter[token]
                 last = tokens[-1] if tokens else ""
-        return tokens
 
     def encode_piece(self, piece: str) -> bytes:
         text = piece if piece.isascii() else piece.encode("utf-8").decode("latin-1")
@@ -144,7 +153,7 @@ class Encoder:
     def encode_spaced(self, word: str) -> bytes:
         """Packed token ids of a space and the word after it."""
         if word.isascii() and word.isalpha():  # the split pattern leaves it whole
-            return self.parts[" " + word]
+            return self.encode_piece(" " + word)
         return self.encode_word(" " + word)
 
     def encode(self, text: str | None) -> bytes:
