@@ -18,10 +18,13 @@ from landfall.operators.components import link_components
 from landfall.operators.quality import first_failure
 from landfall.schemas import BROKERS
 from landfall.session import work_dir
+from landfall.sinks.erasure import SnapshotErasure
 from landfall.sinks.snapshots import write_json_snapshot, write_parquet_snapshot
 from landfall.sources.jdbc import RangeSplit, TableSource, read_table
 
 COLUMNS = BROKERS.fieldNames()
+#: The folder of the table's dated snapshots.
+SNAPSHOTS = "mysql_data"
 
 
 def brokers_source(data_dir: str) -> TableSource:
@@ -37,7 +40,7 @@ def brokers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_table(spark: SparkSession, source: TableSource, root: str, day: str,
                    format: str = "json", split: RangeSplit | None = None,
-                   dataset: str = "mysql_data") -> str:
+                   dataset: str = SNAPSHOTS) -> str:
     """Land a whole table as a dated snapshot ``root/dataset/<day>.<format>``.
 
     Settings are validated before anything is read; ``split`` reads the table
@@ -68,6 +71,25 @@ def snapshot_brokers_parquet(spark: SparkSession, data_dir: str, root: str | Non
     return spark.read.parquet(path)
 
 
+def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """All landed JSON snapshots of the table, each row with ``dt``, the day of its snapshot."""
+    days = SnapshotErasure(spark, root, SNAPSHOTS).days()
+    if not days:
+        return spark.createDataFrame([], BROKERS).select(F.lit("").alias("dt"), "*")
+    landed = spark.read.schema(BROKERS).options(**json_write_options()).json(
+        [f"{root.rstrip('/')}/{SNAPSHOTS}/{day}.json" for day in days])
+    day = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{8})\.json/[^/]*$", 1)
+    return landed.select(day.alias("dt"), *COLUMNS)
+
+
+def erase_brokers(spark: SparkSession, root: str, requests: DataFrame) -> dict[str, int]:
+    """Erase brokers who asked for it from every landed JSON snapshot; return the number of rows by day.
+
+    ``requests`` names them by ``email``, compared without edge white space and case.
+    """
+    return SnapshotErasure(spark, root, SNAPSHOTS).erase(requests, "email", trim_lower)
+
+
 def read_brokers_split_scan(spark: SparkSession, data_dir: str, splits: int = 8) -> DataFrame:
     """Every brokers row exactly once, read as ``splits`` parallel id ranges."""
     return read_table(spark, brokers_source(data_dir), RangeSplit("id", splits)).select(*COLUMNS)
@@ -173,6 +195,29 @@ def broker_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", F.col("component").alias("cluster_id")))
 
 
+def merge_duplicate_brokers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One record per person, merged from all their registrations.
+
+    Each of name, email, phone and country comes from the latest registration that has a usable one.
+    ``root/person_ids`` holds the ``person_id`` (the smallest id) of every broker ``id``.
+    """
+    root = root or work_dir(spark, "merge_duplicate_brokers")
+    ids = f"{root.rstrip('/')}/person_ids"
+    (brokers(spark, data_dir).select("id").join(broker_duplicate_clusters(spark, data_dir), "id", "left")
+     .select("id", F.coalesce("cluster_id", "id").alias("person_id")).write.mode("overwrite").parquet(ids))
+
+    checked = broker_checks(brokers(spark, data_dir)).join(spark.read.parquet(ids), "id")
+    filled = lambda c: F.coalesce(trim_ws(c), F.lit("")) != ""
+    usable = {"name": filled("name"), "email": F.col("_email_ok"),
+              "phone": F.col("phone").isNotNull() & ~F.col("_phone_bad"), "country": filled("country")}
+    # Nulls are the smallest in a struct, so a registration without a date counts as the oldest.
+    latest = F.struct("joined_at", "id")
+    return checked.groupBy("person_id").agg(
+        F.count("*").alias("brokers"),
+        *[F.max_by(c, F.when(ok, latest)).alias(c) for c, ok in usable.items()],
+        F.min("joined_at").alias("joined_at"))
+
+
 # ---------------------------------------------------------------- change data
 
 def broker_snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
