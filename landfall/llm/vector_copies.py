@@ -8,9 +8,8 @@ keys are ordered by chance.  Passes use different directions, and the pairs
 found in any of them are united.
 
 The number of passes grows with the table.  Then a random block of vectors is compared
-with all others.  If too many of them have a near one outside their group, as in a dense
-topic, more passes and another block follow.  Pairs that a block shows are kept, so once
-every vector has been in a block, as in a small table at once, the groups are exact.
+with all others, only to measure what the passes missed.  If too many of the block have a near
+one outside their group, as in a dense topic, as many passes again and another block follow.
 
 How many vectors a vector is linked with directly is counted within its group.
 Those near enough to the group's first vector must all be near enough to each
@@ -104,50 +103,50 @@ def _near(least: float):
 
 def _beside(block, least: float):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """For each vector of the block, one near vector of every group, and whether that isn't its own group."""
+        """The vectors of the block that have a near one, and whether one of those is outside their group."""
         ids, parts, x = block.value
         for batch in batches:
             for at in range(0, len(batch), BLOCK):
                 rows = batch.iloc[at:at + BLOCK]
-                others, groups = rows["id"].to_numpy(), rows["component"].to_numpy()
-                a, b = np.nonzero((x @ _units(rows["vector"]).T >= least) & (ids[:, None] != others))
-                yield pd.DataFrame({"a": ids[a], "b": others[b], "group": groups[b], "apart": parts[a] != groups[b]}
-                                   ).drop_duplicates(["a", "group"]).drop(columns="group")
+                near = (x @ _units(rows["vector"]).T >= least) & (ids[:, None] != rows["id"].to_numpy())
+                apart = (near & (parts[:, None] != rows["component"].to_numpy())).any(axis=1)
+                linked = near.any(axis=1)
+                yield pd.DataFrame({"id": ids[linked], "apart": apart[linked]})
 
     return compare
 
 
+def pass_links(rows: DataFrame, turns: range, least: float) -> DataFrame:
+    """Links ``a``, ``b`` that these passes find between the vectors of ``rows`` (``id``, ``vector``)."""
+    kind = rows.schema["vector"].dataType.simpleString()
+    keyed = rows.mapInPandas(_keys(turns), f"id long, vector {kind}, turn int, key long").withColumn(
+        "tie", F.xxhash64("turn", "id"))
+    ordered = keyed.repartitionByRange("turn", "key", "tie").sortWithinPartitions("turn", "key", "tie")
+    return stored(ordered.mapInPandas(_near(least), "a long, b long").distinct())
+
+
 def _groups(rows: DataFrame, least: float) -> DataFrame:
     """``id`` and ``component`` of the vectors that are linked with others."""
-    kind = rows.schema["vector"].dataType.simpleString()
     n = rows.count()
     links, done, passes = rows.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), 0, passes_for(n, least)
-    blocks = math.ceil(n / SAMPLE)
-    for block in range(blocks):
+    blocks, block = max(1, math.ceil(n / SAMPLE)), 0
+    while True:
         while done < passes:
             turns = range(done, min(done + PASSES, passes))
-            keyed = rows.mapInPandas(_keys(turns), f"id long, vector {kind}, turn int, key long").withColumn(
-                "tie", F.xxhash64("turn", "id"))
-            ordered = keyed.repartitionByRange("turn", "key", "tie").sortWithinPartitions("turn", "key", "tie")
-            links = links.unionByName(stored(ordered.mapInPandas(_near(least), "a long, b long").distinct()))
+            links = links.unionByName(pass_links(rows, turns, least))
             done = turns.stop
         groups = components(links)
         told = rows.join(groups, "id", "left").select("id", "vector", F.coalesce("component", "id").alias("component"))
-        chosen = told.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toPandas()
+        chosen = told.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block % blocks).toPandas()
         if chosen.empty:
-            continue
+            return groups
         shared = rows.sparkSession.sparkContext.broadcast(
             (chosen["id"].to_numpy(), chosen["component"].to_numpy(), _units(chosen["vector"])))
-        found = stored(told.mapInPandas(_beside(shared, least), "a long, b long, apart boolean"))
-        linked, missed = found.groupBy("a").agg(F.max("apart").alias("apart")).agg(F.count("*"), F.count_if("apart")).first()
-        if not missed:
-            return groups
-        links = groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(
-            found.where("apart").select("a", "b"))
+        found = told.mapInPandas(_beside(shared, least), "id long, apart boolean").groupBy("id").agg(F.max("apart").alias("apart"))
+        linked, missed = found.agg(F.count("*"), F.count_if("apart")).first()
         if missed <= (1 - RECALL) * linked:
-            break
-        passes += PASSES
-    return components(links)
+            return groups
+        links, passes, block = groups.select(F.col("id").alias("a"), F.col("component").alias("b")), 2 * passes, block + 1
 
 
 def _count(least: float):

@@ -86,6 +86,15 @@ def test_near_vectors_match_all_pairs(spark):
     assert vector_copies.near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_sorted_passes_alone_find_the_links(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(3000, 64))
+    x[2000:] = x[:1000] + 0.3 * x[2000:]  # planted pairs with a cosine of about 0.96
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "id long, vector array<double>")
+    found = {frozenset(link) for link in vector_copies.pass_links(rows, range(24), 0.9).collect()}
+    assert found == {frozenset((i, i + 2000)) for i in range(1000)}
+
+
 def test_near_vectors_within_a_dense_topic(spark):
     rng = np.random.default_rng(4)
     away = rng.normal(size=(5000, 64)) / 8
