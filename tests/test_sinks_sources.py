@@ -16,7 +16,7 @@ from landfall.plans import brokers as B
 from landfall.plans import collections as C
 from landfall.plans import streams as S
 from landfall.schemas import BROKERS, SALES_TEXT
-from landfall.sinks.json_array import write_json_array
+from landfall.sinks.json_array import read_json_array, write_json_array
 from landfall.sinks.snapshots import write_day, write_days, write_json_snapshot, write_parquet_snapshot
 from landfall.sinks.topic import stream_to_topic
 from landfall.sources.files import read_csv
@@ -109,6 +109,48 @@ def test_every_json_array_shard_is_written(spark, scratch):
     assert sorted(found) == list(range(100))
 
 
+def test_one_document_is_written_and_read_by_many_tasks(spark, scratch):
+    settings = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    # Repeated and null places in the order, and texts with the marks that frame a document.
+    rows = spark.range(1000).selectExpr("IF(id % 100 = 0, NULL, id DIV 3) AS place", "id",
+                                        """IF(id % 2 = 0, '],\\n[ "é"', NULL) AS text""").repartition(5)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup("document", "")
+        path, = write_json_array(rows, scratch, "iot_data", "20260304", order_by=("place",))
+        spark.sparkContext.setJobGroup("other", "")
+        status = spark.sparkContext.statusTracker()
+        jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup("document")]
+        assert all(status.getStageInfo(job.stageIds[-1]).numTasks > 1 for job in jobs)
+        back = read_json_array(spark, path, rows.select("id", "text").schema)
+        assert back.rdd.getNumPartitions() > 5
+        want = sorted(rows.collect(), key=lambda r: (r["place"] is not None, r["place"], str(r["id"])))
+        assert_same(back, [{"id": r["id"], "text": r["text"]} for r in want])
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    with open(path, encoding="utf-8") as fh:
+        text = fh.read()
+    found = json.loads(text)
+    assert text.startswith("[\n{") and text.endswith("}\n]") and text.count("\n") == 1001
+    assert [r["id"] for r in found] == [r["id"] for r in want]
+    assert os.listdir(f"{scratch}/iot_data") == ["20260304.json"]
+
+
+def test_documents_in_any_layout_are_read(spark, scratch):
+    # A made-up array whose first line could be taken for a whole element.
+    rows = [{"a": 1, "b": [{"a": 2}, {"a": 3}]}, {"a": 4}]
+    layouts = [json.dumps(rows), json.dumps(rows, indent=1), '[\n{"a": 1, "b": [{"a": 2},\n{"a": 3}]},\n{"a": 4}\n]', "[\n\n]"]
+    for i, text in enumerate(layouts):
+        with open(f"{scratch}/{i}.json", "w", encoding="utf-8") as out:
+            out.write(text)
+        found = read_json_array(spark, f"{scratch}/{i}.json", spark.createDataFrame([], "a int").schema).collect()
+        assert [r["a"] for r in found] == ([1, 4] if i < 3 else [])
+
+
 def test_rewriting_all_days_empties_days_that_lost_their_rows(spark, scratch):
     schema = "x int, dt string"
     old = [(1, "20260228"), (2, "20260301"), (3, "20260302"), (4, "20260303")]
