@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from landfall.functions.decode import flatten_location
 from landfall.schemas import FLAT_READING_COLUMNS, READING
+from landfall.sinks.json_array import read_json_array
 
 #: Copies of a row that one task writes in a row.
 COPIES = 10_000
@@ -36,9 +37,8 @@ def consolidate_landed_readings(spark: SparkSession, backfills: list[str], strea
     ``backfills`` are JSON array documents or folders of them, ``streams`` folders of JSON Lines that a stream
     landed, read through its commit log.  Readings without any value are left out.
     """
-    lines = spark.read.schema(READING)
     landings = [flatten_location(df).select(*FLAT_READING_COLUMNS) for df in (
-        *(lines.option("multiLine", "true").json(document) for document in backfills),
+        *(read_json_array(spark, document, READING) for document in backfills),
         *(spark.read.schema(READING).json(folder) for folder in streams))]
     known = reduce(lambda a, b: a | b, (F.col(c).isNotNull() for c in FLAT_READING_COLUMNS))
     largest_counts([landing.where(known) for landing in landings]).write.mode("overwrite").parquet(path)

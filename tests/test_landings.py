@@ -34,6 +34,28 @@ def test_overlaps_count_once_and_repeats_stay(spark, scratch):
     assert consolidated(["second", "first", "first"], ["lines"]) == want  # neither order nor copies matter
 
 
+def test_a_backfill_document_is_split_among_tasks(spark, scratch):
+    rows = [{"device_id": i % 90, "timestamp": "2026-03-01"} for i in range(900)]  # made up
+    with open(f"{scratch}/backfill.json", "w", encoding="utf-8") as out:
+        out.write("[\n" + ",\n".join(map(json.dumps, rows)) + "\n]")
+    settings = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup("consolidation", "")
+        found = consolidation.consolidate_landed_readings(spark, [f"{scratch}/backfill.json"], [], f"{scratch}/out")
+        spark.sparkContext.setJobGroup("other", "")
+        status = spark.sparkContext.statusTracker()
+        stages = [status.getStageInfo(stage) for job in status.getJobIdsForGroup("consolidation")
+                  for stage in status.getJobInfo(job).stageIds]
+        assert max(stage.numTasks for stage in stages if stage) > 10
+        assert Counter(r["device_id"] for r in found.collect()) == {i: 10 for i in range(90)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_many_copies_are_written_in_parts(spark, monkeypatch):
     monkeypatch.setattr(consolidation, "COPIES", 10)
     rows = [(1, math.nan)] * 25 + [(2, None)] * 10 + [(3, 0.5)]
