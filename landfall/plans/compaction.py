@@ -17,9 +17,12 @@ LANDED = T.StructType([ENVELOPE["partition"], ENVELOPE["offset"], *READING.field
 
 
 def land_placed_readings(spark: SparkSession, source: TopicSource, root: str, trigger: str | None = None,
-                         max_per_trigger: int | None = None) -> StreamingQuery:
-    """Append every message's reading with its partition and offset to ``root/landed`` as JSON Lines by arrival day."""
-    readings = decoded_stream(spark, source, "earliest", max_per_trigger).select(*LANDED.names)
+                         max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
+    """Append every message's reading with its partition and offset to ``root/landed`` as JSON Lines by arrival day.
+
+    ``min_partitions`` tasks at least decode a batch; each leaves a file for every day it holds.
+    """
+    readings = decoded_stream(spark, source, "earliest", max_per_trigger, min_partitions=min_partitions).select(*LANDED.names)
     return stream_to_json(readings, f"{root}/landed", f"{root}/checkpoint", ("dt",), trigger)
 
 

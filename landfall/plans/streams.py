@@ -43,10 +43,11 @@ def topic_stream_source(data_dir: str) -> TopicSource:
 
 
 def decoded_stream(spark: SparkSession, source: TopicSource, starting: str = "latest",
-                   max_per_trigger: int | None = None, keep_value: bool = False) -> DataFrame:
+                   max_per_trigger: int | None = None, keep_value: bool = False,
+                   min_partitions: int | None = None) -> DataFrame:
     """Stream of decoded messages (envelope columns, reading fields, ``dt``)."""
     s = read_topic_stream(spark, source, starting=starting, fail_on_data_loss=False,
-                          max_per_trigger=max_per_trigger)
+                          max_per_trigger=max_per_trigger, min_partitions=min_partitions)
     return stamp_day(decode(s, keep_value=keep_value), "arrival")
 
 

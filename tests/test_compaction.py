@@ -60,6 +60,15 @@ def test_uncommitted_files_and_a_dead_run_change_nothing(spark, scratch):
     assert state(compact_landed_readings(spark, scratch)) == {o: ("01", True) if o < 10 else ("02", False) for o in range(20)}
 
 
+def test_a_delivery_in_one_file_is_landed_by_many_tasks(spark, scratch):
+    rows = [(None, b"{}", "iot_data", 0, o, dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), 0) for o in range(60)]
+    spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.parquet(f"{scratch}/topic")
+    source = TopicSource("iot_data", path=f"{scratch}/topic")
+    land_placed_readings(spark, source, scratch, "availableNow", min_partitions=6).awaitTermination()
+    assert len(list(Path(scratch, "landed", "dt=20260301").glob("*.json"))) == 6
+    assert spark.read.schema(LANDED).json(f"{scratch}/landed").count() == 60
+
+
 def test_a_landing_of_one_day_stays_as_it_is(spark, scratch):
     land(spark, scratch, {1: range(4)})
     assert state(compact_landed_readings(spark, scratch)) == {o: ("01", False) for o in range(4)}
