@@ -39,12 +39,21 @@ STRETCH = 12
 #: Signs such as ½ and ², which count as word characters but are no letters.
 NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
 WORD = re.compile(r"[^\W\d_%s]{1,%d}" % (NUMBER_SIGNS, STRETCH))
+#: The same with those signs, which is several times as fast.
+SIGNED_WORD = re.compile(r"[^\W\d_]{1,%d}" % STRETCH)
 #: Texts whose new words are scored in one go.
 TOGETHER = 500
 #: Count that every piece has in every language beforehand.
 PRIOR = 0.01
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters in lower case, long ones in stretches."""
+    text = text.lower()
+    found = SIGNED_WORD.findall(text)
+    return found if not found or "".join(found).isalpha() else WORD.findall(text)
+
+
 class Pieces:
     """All places where a piece of the vocabulary fits into given words."""
 
@@ -128,7 +137,7 @@ def learn_languages(labelled: DataFrame, sample: int = 3000, folder: str | None
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = Counter((lang, word) for lang, text in zip(batch["lang"], batch["text"])
-                           for word in WORD.findall(text.lower()))
+                           for word in words_of(text))
             yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["lang", "word", "n"])
 
     words = stored(chosen.mapInPandas(count_words, "lang string, word string, n long")
@@ -163,16 +172,17 @@ class TextScores:
     def __init__(self, model: LanguageModel):
         self.chance = model.chance
         self.pieces = Pieces(model.vocabulary)
-        self.forget()
-
-    def forget(self) -> None:
-        # Row 0: what has no letters.
         self.rows: dict[str, int] = {"": 0}
         self.scores = np.zeros((1, self.chance.shape[1] + 1))
 
+    def keep(self, chunks: set[str]) -> None:
+        """Forget all chunks but these."""
+        self.scores = self.scores[[self.rows[c] for c in chunks]]
+        self.rows = {c: row for row, c in enumerate(chunks)}
+
     def learn(self, chunks: list[str]) -> None:
         """Score chunks between white space, each with its number of words in the last column."""
-        words = [WORD.findall(c.lower()) for c in chunks]
+        words = [words_of(c) for c in chunks]
         flat = [w for ws in words for w in ws]
         scores = np.zeros((len(chunks), self.chance.shape[1] + 1))
         if flat:
@@ -192,8 +202,8 @@ class TextScores:
         new = used - self.rows.keys()
         if new:
             if len(self.rows) > 2 * REMEMBERED:
-                self.forget()
-                new = used - self.rows.keys()
+                # Chunks that occur again are likely to be common ones.
+                self.keep(used - new)
             self.learn(list(new))
         sizes = np.array([len(c) for c in chunks])
         rows = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(chunks)), np.int64, sizes.sum())

@@ -45,6 +45,20 @@ def test_languages_of_held_out_documents(spark, sf01, odd_docs):
 
 def test_signs_for_numbers_are_no_letters():
     assert language.WORD.findall("½ ² x² Ⅷ 一 ß 12_a") == ["x", "一", "ß", "a"]
+    for text in ("½ ² X² Ⅷ 一 ß 12_a", "Ab½cd-" + "Éa" * 20, "İx", "12", ""):
+        assert language.words_of(text) == language.WORD.findall(text.lower())
+
+
+def test_common_chunks_are_scored_once(monkeypatch):
+    monkeypatch.setattr(language, "REMEMBERED", 1)
+    pieces = [" ", "a", "b", "c", " a"]
+    scores = language.TextScores(language.LanguageModel(["x", "y"], pieces, np.linspace(0.1, 0.5, 10).reshape(5, 2)))
+    learned, learn = [], scores.learn
+    monkeypatch.setattr(scores, "learn", lambda chunks: (learned.extend(chunks), learn(chunks)))
+    first = scores.of(["a b, c", None])
+    assert scores.of(["a", "ab"])[0].tolist() == scores.of(["a"])[0].tolist()
+    assert sorted(learned) == ["a", "ab", "b,", "c"] and len(scores.rows) == len(scores.scores) == 3
+    assert np.allclose(scores.of(["a b, c", ""]), first)
 
 
 def test_forward_pass_sums_all_segmentations():
